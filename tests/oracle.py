@@ -95,3 +95,16 @@ def assert_same(spark_df, con, sql: str, rel: float = 1e-9, abs_: float = 1e-9,
     for i, (a, b) in enumerate(zip(g, w)):
         assert _close(a, b, rel, abs_), f"row {i}: spark {a} != duckdb {b}"
     return len(g)
+
+
+def assert_same_exact_via_parquet(spark_df, con, sql: str, tmp_dir: str) -> int:
+    """Exact multiset equality for large results: Spark writes Parquet and
+    DuckDB checks both directions of EXCEPT ALL."""
+    path = os.path.join(tmp_dir, "spark_result")
+    spark_df.write.mode("overwrite").parquet(path)
+    got = f"SELECT * FROM read_parquet('{path}/*.parquet')"
+    assert [c[0] for c in con.sql(got).description] == [c[0] for c in con.sql(sql).description]
+    extra = con.sql(f"SELECT count(*) FROM (({got}) EXCEPT ALL ({sql}))").fetchall()[0][0]
+    missing = con.sql(f"SELECT count(*) FROM (({sql}) EXCEPT ALL ({got}))").fetchall()[0][0]
+    assert (extra, missing) == (0, 0), f"{extra} extra rows, {missing} missing rows"
+    return con.sql(f"SELECT count(*) FROM ({got})").fetchall()[0][0]
