@@ -47,3 +47,13 @@ def value_bucket(value: Column, bounds: Column) -> Column:
     """Bucket of ``value`` against an ascending ``bounds`` array: the number of
     bounds strictly below it. Monotone in ``value``."""
     return F.size(F.filter(bounds, lambda x: x < value))
+
+
+def range_bucket(df: DataFrame, col: str, buckets: int) -> Column:
+    """A bucket id in 0..buckets-1 that is monotone in the numeric column
+    ``col``, from its overall minimum and maximum (one small aggregate)."""
+    lo, hi = df.agg(F.min(col), F.max(col)).first()
+    if lo is None:
+        return F.lit(0)
+    width = max(1, -(-(int(hi) - int(lo) + 1) // buckets))
+    return F.floor((F.col(col) - F.lit(int(lo))) / F.lit(width)).cast("long")

@@ -22,7 +22,7 @@ def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float) or isinstance(v, np.floating):
         return None if math.isnan(v) else float(v)
@@ -43,7 +43,7 @@ def _norm(v):
     if isinstance(v, np.datetime64):
         return _norm(pd.Timestamp(v))
     if isinstance(v, date):
-        return v
+        return datetime(v.year, v.month, v.day)
     if isinstance(v, dict):
         return tuple(_norm(x) for x in v.values())
     if hasattr(v, "asDict"):
