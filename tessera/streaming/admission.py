@@ -56,8 +56,8 @@ RESERVATION_STATUS = "seq long, car_id long, day date, timeslot int, status stri
 
 def reservation_admission(requests: DataFrame, cars: DataFrame) -> DataFrame:
     """Reservations in arrival order with the checks of the batch job; the
-    first valid request per (car, day, slot) gets 'ok'. State: whether the
-    slot is booked."""
+    first valid request per (car, day, slot) gets 'ok'. State: the booked
+    (day, slot) pairs of each car."""
     ids = cars.select(F.col("id").alias("car_id"), F.lit(True).alias("known"))
     r = requests.where(F.col("op") == "reserve").select("seq", "car_id", "date", "timeslot").join(ids, "car_id", "left")
     r = r.withColumn("day", parse_iso_day("date"))
@@ -69,22 +69,24 @@ def reservation_admission(requests: DataFrame, cars: DataFrame) -> DataFrame:
 
     def admit(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         rows = pd.concat(list(batches)).sort_values("seq")
-        booked = state.exists and state.get[0]
+        booked = set(state.get[0]) if state.exists else set()
         out = []
-        for seq, car_id, day, ts, check, label in rows[["seq", "car_id", "day", "timeslot", "check", "label"]].itertuples(index=False):
+        cols = ["seq", "car_id", "day", "timeslot", "check", "label"]
+        for seq, car_id, day, ts, check, label in rows[cols].itertuples(index=False):
+            slot_key = f"{day}|{ts}"
             if isinstance(check, str):
                 out.append((seq, car_id, None, ts, check, None))
-            elif booked:
+            elif slot_key in booked:
                 out.append((seq, car_id, None, ts, "taken", None))
             else:
-                booked = True
+                booked.add(slot_key)
                 out.append((seq, car_id, day, ts, "ok", label))
-        if booked:
-            state.update((True,))
+        state.update((sorted(booked),))
         yield pd.DataFrame(out, columns=["seq", "car_id", "day", "timeslot", "status", "slot_label"])
 
-    return r.groupBy("car_id", "day", "timeslot").applyInPandasWithState(
-        admit, RESERVATION_STATUS, "booked boolean", "append", GroupStateTimeout.NoTimeout)
+    # One group per car: its booked (day, slot) pairs are the state.
+    return r.groupBy("car_id").applyInPandasWithState(
+        admit, RESERVATION_STATUS, "booked array<string>", "append", GroupStateTimeout.NoTimeout)
 
 
 LINK_STATUS = "seq long, long_url string, status string, code string"
