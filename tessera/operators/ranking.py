@@ -50,10 +50,13 @@ def value_bucket(value: Column, bounds: Column) -> Column:
 
 
 def range_bucket(df: DataFrame, col: str, buckets: int) -> Column:
-    """A bucket id in 0..buckets-1 that is monotone in the numeric column
-    ``col``, from its overall minimum and maximum (one small aggregate)."""
-    lo, hi = df.agg(F.min(col), F.max(col)).first()
+    """A bucket id in 0..buckets-1 that is monotone in the numeric or
+    timestamp column ``col`` (nulls first, as -1), from its overall minimum
+    and maximum (one small aggregate)."""
+    is_ts = df.schema[col].dataType.typeName() == "timestamp"
+    key = F.unix_micros(col) if is_ts else F.col(col)
+    lo, hi = df.agg(F.min(key), F.max(key)).first()
     if lo is None:
         return F.lit(0)
     width = max(1, -(-(int(hi) - int(lo) + 1) // buckets))
-    return F.floor((F.col(col) - F.lit(int(lo))) / F.lit(width)).cast("long")
+    return F.when(key.isNull(), F.lit(-1)).otherwise(F.floor((key - F.lit(int(lo))) / F.lit(width))).cast("long")
