@@ -235,7 +235,7 @@ REPORT_CLASSIFIERS = ["lda", "logistic", "tree", "forest", "knn", "gaussian_nb",
 
 
 def cross_validation_report(spark: SparkSession, data_dir: str, classifiers: list[str] | None = None,
-                            parallel_fits: int = 4) -> DataFrame:
+                            parallel_fits: int = 6) -> DataFrame:
     """Four stratified folds x classifiers x (train, test): training sizes,
     confusion cells and ROC area (rounded half-even to 2 decimals).
 
