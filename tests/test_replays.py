@@ -121,3 +121,39 @@ def test_dealer_jobs_equal_sequential_replay(spark, data_root, dataset):
     assert len(set(ids)) == len(ids) and not set(ids) & existing
     got = {r["id"]: tuple(r[1:]) for r in dealer.dealer_app_replay(spark, data_dir).collect()}
     assert got == final
+
+
+def test_short_codes_match_python_and_flag_collisions(spark):
+    import hashlib
+
+    from tessera.operators.links import short_codes
+
+    def code(u):
+        n = int(hashlib.md5(u.encode()).hexdigest()[:15], 16) % 36 ** 6
+        digits = "0123456789abcdefghijklmnopqrstuvwxyz"
+        s = ""
+        while n:
+            n, r = divmod(n, 36)
+            s = digits[r] + s
+        return s.rjust(6, "0")
+
+    # Made-up URLs, one repeated and one null.
+    urls = ["http://a.example/x", "http://b.example/y", "http://a.example/x", None, "http://c.example/" + "z" * 3000]
+    df = spark.createDataFrame([(u,) for u in urls], "long_url string")
+    got = {r.long_url: (r.first_code, r.collision, r.code) for r in short_codes(df).collect()}
+    assert set(got) == {u for u in urls if u}
+    for u, (first, collision, final) in got.items():
+        assert first == code(u) and not collision and final == first
+    # Two URLs forced onto one code: the smaller keeps it, the other is rehashed.
+    from pyspark.sql import functions as F
+    clash = df.where(F.col("long_url").isNotNull()).select("long_url").distinct()
+    from tessera.operators import links as L
+    orig = L.short_codes
+    rows = orig(clash, length=1).collect()
+    by_code = {}
+    for r in rows:
+        by_code.setdefault(r.first_code, []).append(r)
+    for group in by_code.values():
+        assert all(r.collision == (len(group) > 1) for r in group)
+        keeper = min(r.long_url for r in group)
+        assert all((r.code == r.first_code) == (r.long_url == keeper or len(group) == 1) for r in group)
