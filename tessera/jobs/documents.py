@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tessera.operators import documents as D
 from tessera.operators.retail import row_count
 from tessera.sources.documents import document_scan
-from tessera.sources.tables import MOVIES, table_path
+from tessera.sources.tables import MOVIE_COMMENTS, MOVIES, table_path
 
 
 def _movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,8 +16,6 @@ def _movies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    from tessera.sources.tables import MOVIE_COMMENTS
-
     return document_scan(spark, table_path(data_dir, "movie_comments"), MOVIE_COMMENTS, fmt="parquet")
 
 
