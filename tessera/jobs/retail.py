@@ -94,15 +94,13 @@ def validate_receipts(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Check every receipt against the ten entry rules; write accepted rows to
     a clean table, rejected rows with their errors to a quarantine table, and
     accepted rows as trimmed UTF-8 CSV lines."""
+    out = out_dir or scratch_dir(spark, "validate_receipts")
     checked = retail.validate_sales(read_table(spark, data_dir, "receipts"))
-    if out_dir is not None:
-        checked.where("accepted").drop("errors", "accepted").write.mode("overwrite").parquet(
-            f"{out_dir}/clean"
-        )
-        checked.where(~F.col("accepted")).drop("accepted").write.mode("overwrite").parquet(
-            f"{out_dir}/quarantine"
-        )
-        csv_export_clean(checked.where("accepted").drop("errors", "accepted"), f"{out_dir}/export")
+    checked.write.mode("overwrite").parquet(f"{out}/checked")
+    checked = spark.read.parquet(f"{out}/checked")
+    checked.where("accepted").drop("errors", "accepted").write.mode("overwrite").parquet(f"{out}/clean")
+    checked.where(~F.col("accepted")).drop("accepted").write.mode("overwrite").parquet(f"{out}/quarantine")
+    csv_export_clean(checked.where("accepted").drop("errors", "accepted"), f"{out}/export")
     return checked
 
 
@@ -145,10 +143,9 @@ def append_valid_receipts(spark: SparkSession, data_dir: str, out_dir: str | Non
     cutoff = F.make_timestamp(F.lit(2023), F.lit(7), F.lit(1), F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
     held = rows.where(F.col("received_at") < cutoff)
     new = rows.where(F.col("received_at") >= cutoff)
-    out = retail.append_sales(held, new)
-    if out_dir is not None:
-        out.write.mode("overwrite").parquet(f"{out_dir}/receipts_appended")
-    return out
+    folder = out_dir or scratch_dir(spark, "append_valid_receipts")
+    retail.append_sales(held, new).write.mode("overwrite").parquet(f"{folder}/receipts_appended")
+    return spark.read.parquet(f"{folder}/receipts_appended")
 
 
 APPEND_VALID_RECEIPTS_SQL = f"""
