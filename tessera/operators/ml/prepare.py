@@ -211,3 +211,22 @@ def fold_class_counts(folds: DataFrame, balanced: DataFrame, label: str = "label
         .unionByName(test.withColumn("set", F.lit("test")))
         .select(F.col("fold").cast("int"), "set", F.col(label).cast("int").alias("label"), F.col("count").cast("long"))
     )
+
+
+def feature_table(df: DataFrame, features: Sequence[str], label: str, key: str | None = None,
+                  as_vector: bool = False) -> DataFrame:
+    """Pick the feature columns (as ``features: array<double>``, or an MLlib
+    vector) and the class column of any table."""
+    from pyspark.ml.functions import array_to_vector
+
+    arr = F.array(*[F.col(f).cast("double") for f in features])
+    cols = ([key] if key else []) + [(array_to_vector(arr) if as_vector else arr).alias("features"), F.col(label).alias("label")]
+    return df.select(*cols)
+
+
+def stack_results(frames: Sequence[DataFrame]) -> DataFrame:
+    """Concatenate per-run result tables by column name."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

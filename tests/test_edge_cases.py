@@ -85,3 +85,23 @@ def test_lookups_equal_sequential_replay(spark, cmds):
     log = spark.createDataFrame(rows, "seq long, op string, user string, long_url string, code string")
     got = {r.seq: r.long_url for r in L.resolve_links(log).collect()}
     assert got == _replay([(i, op, url, code) for i, (op, url, code) in enumerate(cmds)])
+
+
+def test_feature_table_and_stacking(spark):
+    from tessera.operators.ml.prepare import feature_table, stack_results
+
+    df = spark.createDataFrame([(1, 0.5, 2, 1), (2, None, 3, 2)], "id long, a double, b int, status int")
+    ft = feature_table(df, ["a", "b"], "status", key="id").orderBy("id").collect()
+    assert [(r.id, r.features, r.label) for r in ft] == [(1, [0.5, 2.0], 1), (2, [None, 3.0], 2)]
+    vec = feature_table(df, ["a", "b"], "status", as_vector=True).where("label = 1").first().features
+    assert list(vec) == [0.5, 2.0]
+    runs = stack_results([spark.createDataFrame([(1, 0.9)], "run int, auc double"),
+                          spark.createDataFrame([(0.8, 2)], "auc double, run int")])
+    assert sorted(tuple(r) for r in runs.collect()) == [(1, 0.9), (2, 0.8)]
+
+
+def test_watermark_stamps_processing_time(spark, tmp_path):
+    from tessera.streaming.retail import sales_stream, with_watermark
+
+    stream = with_watermark(sales_stream(spark, str(tmp_path), fmt="parquet"))
+    assert "processed_at" in stream.columns and stream.isStreaming
