@@ -125,3 +125,20 @@ def test_approx_quartiles_are_values_within_one_percent_rank(spark, sf_dir):
             assert hi > lo, "returned value must occur in the group"
             target = p * len(vals)
             assert lo - 0.01 * len(vals) <= target <= hi + 0.01 * len(vals)
+
+
+def test_cross_validation_report_counts_are_consistent(spark, sf_dir):
+    report = B.cross_validation_report(spark, sf_dir, classifiers=["lda", "gaussian_nb"]).toPandas()
+    assert len(report) == 2 * 4 * 2
+    assert list(report.columns) == ["classifier", "fold", "set", "balanced", "train_size", "train_bankrupt",
+                                    "tp", "tn", "fp", "fn", "auc"]
+    folds = B.stratified_folds(spark, sf_dir).toPandas()
+    pos = folds.groupby("fold").label.sum().to_dict()
+    size = folds.groupby("fold").size().to_dict()
+    for r in report.itertuples():
+        in_set = size[r.fold] if r.set == "test" else sum(v for f, v in size.items() if f != r.fold)
+        pos_set = pos[r.fold] if r.set == "test" else sum(v for f, v in pos.items() if f != r.fold)
+        assert r.tp + r.tn + r.fp + r.fn == in_set
+        assert r.tp + r.fn == pos_set
+        assert 0.0 <= r.auc <= 1.0 and round(r.auc, 2) == r.auc
+    assert report.groupby(["classifier", "fold"]).train_size.nunique().max() == 1
