@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import retail
 from tessera.runtime import scratch_dir
-from tessera.sources.csv import csv_export_clean, csv_sink
+from tessera.sources.csv import csv_export_clean, csv_scan_text, csv_sink
 from tessera.sources.tables import RECEIPTS, read_table
 
 RECEIPT_COLUMNS = [f.name for f in RECEIPTS.fields]
@@ -184,3 +184,22 @@ SELECT (row_number() OVER (ORDER BY received_at NULLS FIRST, invoice_no NULLS FI
        {PAGE} < ceil(n.n / {PAGE_SIZE}) AS has_next
 FROM page, n
 """
+
+
+def validate_receipt_files(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """Validate receipt CSV files read as text: lines holding a single cell
+    are skipped, numbers are read with ``try_cast`` (text that is not a
+    number fails its rule), then the ten entry rules apply as in
+    ``validate_receipts`` and the same tables are written."""
+    text = csv_scan_text(spark, path, RECEIPT_COLUMNS)
+    types = {f.name: f.dataType.simpleString() for f in RECEIPTS.fields}
+    typed = text.select(*[F.col(c).try_cast(types[c]).alias(c) if types[c] != "string" else F.col(c)
+                          for c in RECEIPT_COLUMNS])
+    out = out_dir or scratch_dir(spark, "validate_receipt_files")
+    checked = retail.validate_sales(typed)
+    checked.write.mode("overwrite").parquet(f"{out}/checked")
+    checked = spark.read.parquet(f"{out}/checked")
+    checked.where("accepted").drop("errors", "accepted").write.mode("overwrite").parquet(f"{out}/clean")
+    checked.where(~F.col("accepted")).drop("accepted").write.mode("overwrite").parquet(f"{out}/quarantine")
+    csv_export_clean(checked.where("accepted").drop("errors", "accepted"), f"{out}/export")
+    return checked
