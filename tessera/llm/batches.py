@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tessera.runtime import cut_lineage
+
 SLICE_ROWS = 512
 SLICE_BYTES = 2 << 20
 
@@ -26,6 +28,21 @@ def text_bytes(text: str) -> F.Column:
     return F.coalesce(F.col(text).cast("binary"), F.lit(bytearray()))
 
 
+def examples_of(
+    documents: DataFrame, labels: DataFrame, id: str, text: str, label: str, max_examples: int
+) -> DataFrame:
+    """Labelled texts as ``id``, ``label`` and ``text`` bytes, stored for repeated use.
+
+    Labels beyond about ``max_examples`` are thinned evenly by a hash of their
+    id, so that the labels sent to every task have a fixed bound.
+    """
+    known = labels.select(F.col(id).alias("id"), F.col(label).cast("int").alias("label")).where("label IS NOT NULL")
+    share = min(1.0, max_examples / max(1, known.count()))
+    known = known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < round(share * 1_000_000))
+    texts = documents.select(F.col(id).alias("id"), text_bytes(text).alias("text"))
+    return cut_lineage(texts.join(F.broadcast(known), "id").select("id", "label", "text"))
+
+
 def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that no slice holds many rows or, beyond one row, many bytes."""
     sizes = pc.binary_length(batch.column(column)).to_numpy(zero_copy_only=False)
