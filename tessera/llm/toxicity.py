@@ -105,7 +105,7 @@ class ToxicityModel:
         votes = cosines / (1.1 - np.minimum(cosines, 1))
         toxic = votes @ self.labels[places] + PRIOR_VOTES * self.base_rate
         evidence = [
-            {"id": self.ids[p], "cosine": float(c), "toxic": int(self.labels[p])}
+            {"id": str(self.ids[p]), "cosine": float(c), "toxic": int(self.labels[p])}
             for p, c in zip(places[:EVIDENCE], cosines)
         ]
         return float(toxic / (votes.sum() + PRIOR_VOTES)), evidence
@@ -211,7 +211,6 @@ def score_toxicity(
     one too, gets the base rate of the examples and no evidence.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
-    id_type = documents.schema[id].dataType.simpleString()
 
     def make():
         known = shared.value
@@ -222,6 +221,6 @@ def score_toxicity(
 
         return score
 
-    evidence = f"array<struct<id:{id_type},cosine:double,toxic:int>>"
-    scored = map_texts(documents.select(id, text), text, make, f"score double, evidence {evidence}")
+    evidence = "evidence array<struct<id:string,cosine:double,toxic:int>>"
+    scored = map_texts(documents.select(id, text), text, make, f"score double, {evidence}")
     return scored.select(id, "score", (F.col("score") >= threshold).cast("int").alias("predicted"), "evidence")
