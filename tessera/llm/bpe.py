@@ -13,12 +13,15 @@ import json
 from array import array
 from functools import cache
 from hashlib import sha256
+from string import punctuation
 
 import numpy as np
+import tiktoken
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from tessera.llm.batches import map_texts
+from tessera.llm.tokens import OTHER_SCRIPTS, byte_letters
 
 HASH_WINDOW = 16
 CHUNK_BITS = 6
@@ -28,6 +31,8 @@ MOST_WORDS = 400_000
 MOST_CHUNKS = 100_000
 # White space to str.split(), but not to the tokenizers library.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
+WORD_END = "\0"
+WORD_END_LETTER = next(letter for letter, byte in byte_letters().items() if byte == 0)
 
 Encoded = tuple[int, bytes, str]
 
@@ -67,6 +72,15 @@ class WordTokens:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.names = {rank: token for token, rank in spec["model"]["vocab"].items()}
+        # The same merges over bytes, the end of a word being a byte of its own: quicker for single words.
+        letters, end = byte_letters(), spec["model"]["end_of_word_suffix"]
+        ranks = {}
+        for token, rank in spec["model"]["vocab"].items():
+            letters_only = token.removesuffix(end)
+            if len(letters_only) == 1 or WORD_END_LETTER not in letters_only and letters.keys() >= set(letters_only):
+                ranks[bytes(letters[c] for c in letters_only) + WORD_END.encode() * (token != letters_only)] = rank
+        self.latin = tiktoken.Encoding("words", pat_str=f"[^{WORD_END}]+{WORD_END}", mergeable_ranks=ranks, special_tokens={})
         self.words: dict[str, Encoded] = {}
         self.chunks: dict[str, tuple[str, Encoded | None, str]] = {}
 
@@ -76,10 +90,20 @@ class WordTokens:
         return len(ids), array("I", ids).tobytes(), self.tokenizer.decode(ids, skip_special_tokens=False)
 
     def word(self, word: str) -> Encoded:
+        """As :meth:`whole`. Latin words are encoded once for all capitals and closing punctuation."""
         if (known := self.words.get(word)) is None:
+            stem = word.rstrip(punctuation)
+            plain = stem.lower()
+            if len(plain) != len(stem) or not stem.isalpha() or OTHER_SCRIPTS.search(stem):
+                known = self.whole(word)
+            elif plain != word:
+                known = joined([self.word(part) for part in (plain, word[len(stem) :]) if part])
+            else:
+                ids = self.latin.encode_ordinary(word + WORD_END)
+                known = len(ids), array("I", ids).tobytes(), " ".join([self.names[i] for i in ids])
             if len(self.words) >= MOST_WORDS:
                 self.words.clear()
-            known = self.words[word] = self.whole(word)
+            self.words[word] = known
         return known
 
     def chunk(self, chunk: str) -> tuple[str, Encoded | None, str]:
@@ -121,7 +145,8 @@ class WordTokens:
 
 def joined(parts: list[Encoded]) -> Encoded:
     """Encoded words in a row; decoding puts one space between tokens."""
-    return sum(p[0] for p in parts), b"".join([p[1] for p in parts]), " ".join([p[2] for p in parts if p[0]])
+    parts = [p for p in parts if p[0]]
+    return sum([p[0] for p in parts]), b"".join([p[1] for p in parts]), " ".join([p[2] for p in parts])
 
 
 @cache
