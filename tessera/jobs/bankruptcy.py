@@ -39,9 +39,8 @@ def train_and_score(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
     score = usable.where(F.col("year") == SCORE_YEAR)
     ranges = P.feature_ranges(train, FEATURES)
     feats = F.array(*[P.minmax_expr(f, *ranges[f]).cast("double") for f in FEATURES]).alias("features")
-    parts = spark.sparkContext.defaultParallelism
-    return (train.select("company_id", feats, "label").repartition(parts).cache(),
-            score.select("company_id", feats, "label").repartition(parts).cache())
+    return (train.select("company_id", feats, "label").cache(),
+            score.select("company_id", feats, "label").cache())
 
 
 def _classify(name: str):

@@ -48,7 +48,7 @@ def validate_cars(cars: DataFrame, prefix: str = "") -> DataFrame:
     )
 
 
-EMAIL_PATTERN = f"^[^@{WHITESPACE_CLASS}]+@[^@{WHITESPACE_CLASS}]+$"
+EMAIL_PATTERN = f"^[^@{WHITESPACE_CLASS}]+@[^@{WHITESPACE_CLASS}]+\\z"
 CLIENT, DEALER = "register_client", "register_dealer"
 
 

@@ -13,7 +13,7 @@ def numeric_value(c: str | Column) -> Column:
     """The integer a text field holds when it is a plain digit string, else null.
     Text such as '2014e' never converts, and no conversion ever throws."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.when(c.rlike(r"^[0-9]+$"), c.try_cast("long"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("long"))
 
 
 def array_any(col: str, values: Sequence[str]) -> Column:
@@ -86,40 +86,28 @@ def nested_having(movies: DataFrame, min_nominations: int, min_total: int) -> Da
 
 def unwind_collect(movies: DataFrame, performer: str) -> DataFrame:
     """For one performer's movies, per genre: genre entries and distinct titles.
-
-    Titles are made distinct per genre before they are gathered, so each
-    array holds at most one entry per distinct title.
-    """
+    A null genre is a group like any other."""
     rows = unwind(movies.where(array_has("cast", performer)).select("title", "genres"), "genres", "genre")
-    totals = rows.groupBy("genre").agg(F.count(F.lit(1)).alias("total"))
-    titles = (
-        rows.where(F.col("title").isNotNull()).select("genre", "title").distinct()
-        .groupBy("genre").agg(F.sort_array(F.collect_list("title")).alias("titles"))
-    )
-    return totals.join(titles, "genre", "left").select(
-        "genre", "total", F.coalesce("titles", F.array().cast("array<string>")).alias("titles")
+    return rows.groupBy("genre").agg(
+        F.count(F.lit(1)).alias("total"), F.sort_array(F.collect_set("title")).alias("titles")
     )
 
 
 def rare_pairs(movies: DataFrame, below: int) -> DataFrame:
     """(genre, country) pairs with fewer than ``below`` entries and their
     distinct titles. Counting comes first; titles are gathered only for the
-    surviving pairs, so every gathered array is shorter than ``below``."""
+    surviving pairs, so every gathered array is shorter than ``below``. A null
+    genre or country pairs up like any other value."""
     rows = (
         movies.select("title", F.explode("genres").alias("genre"), "countries")
         .select("title", "genre", F.explode("countries").alias("country"))
     )
     counts = rows.groupBy("genre", "country").agg(F.count(F.lit(1)).alias("total")).where(
         F.col("total") < below
-    )
-    titles = (
-        rows.join(counts.select("genre", "country"), ["genre", "country"], "left_semi")
-        .where(F.col("title").isNotNull())
-        .select("genre", "country", "title").distinct()
-        .groupBy("genre", "country").agg(F.sort_array(F.collect_list("title")).alias("titles"))
-    )
-    return counts.join(titles, ["genre", "country"], "left").select(
-        "genre", "country", "total", F.coalesce("titles", F.array().cast("array<string>")).alias("titles")
+    ).select(F.col("genre").alias("rare_genre"), F.col("country").alias("rare_country"), "total")
+    same = F.col("genre").eqNullSafe(F.col("rare_genre")) & F.col("country").eqNullSafe(F.col("rare_country"))
+    return rows.join(counts, same).groupBy("genre", "country", "total").agg(
+        F.sort_array(F.collect_set("title")).alias("titles")
     )
 
 
