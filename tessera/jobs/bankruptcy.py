@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tessera.operators.ml import classify as C
 from tessera.operators.ml import metrics as M
 from tessera.operators.ml import prepare as P
-from tessera.runtime import cut_lineage
+from tessera.runtime import cut_lineage, scratch_dir
+from tessera.sources.csv import csv_sink
 from tessera.sources.tables import COMPANY_FEATURES, read_table
 
 FEATURES = COMPANY_FEATURES
@@ -239,7 +240,8 @@ def cross_validation_report(spark: SparkSession, data_dir: str, classifiers: lis
     confusion cells and ROC area (rounded half-even to 2 decimals).
 
     Features are scaled with the usable rows' range; each fold trains on its
-    rebalanced training rows and is scored on its training and test rows.
+    rebalanced training rows and is scored on these and on its test rows,
+    which keep their natural balance.
     Each fit is a distributed job on cached inputs; several fits run at once.
     """
     usable = usable_companies(spark, data_dir)
@@ -247,12 +249,12 @@ def cross_validation_report(spark: SparkSession, data_dir: str, classifiers: lis
     folds = P.stratified_folds(scaled, "company_id", FOLDS, SEED).cache()
     balanced = P.rebalanced_training(folds.select("company_id", "label", "fold"), "company_id", FOLDS, RATIO, SEED)
     balanced = balanced.join(scaled.select("company_id", "features"), "company_id").cache()
-    rows = folds.select("company_id", "features", "label")
     fold_of = folds.select("company_id", F.col("fold").alias("row_fold"))
 
     def run(name: str, f: int) -> DataFrame:
         train = balanced.where(F.col("fold") == f).select("company_id", "features", "label")
-        preds = C.CLASSIFIERS[name](train, rows).join(fold_of, "company_id")
+        test = folds.where(F.col("fold") == f).select("company_id", "features", "label")
+        preds = C.CLASSIFIERS[name](train, train.unionByName(test)).join(fold_of, "company_id")
         return cut_lineage(preds.select(
             F.lit(name).alias("classifier"), F.lit(f).alias("fold"),
             F.when(F.col("row_fold") == f, "test").otherwise("train").alias("set"),
@@ -274,12 +276,15 @@ def cross_validation_report(spark: SparkSession, data_dir: str, classifiers: lis
                                          F.sum("label").alias("train_bankrupt"))
     return (
         counts.join(auc, by).join(sizes, "fold")
-        .select("classifier", F.col("fold").cast("int"), "set", F.lit(True).alias("balanced"),
+        .select("classifier", F.col("fold").cast("int"), "set", (F.col("set") == "train").alias("balanced"),
                 F.col("train_size").cast("long"), F.col("train_bankrupt").cast("long"),
                 "tp", "tn", "fp", "fn", F.bround("auc", 2).alias("auc"))
     )
 
 
 def bankruptcy_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole classification job: 64-row cross-validation report."""
-    return cross_validation_report(spark, data_dir)
+    """The whole classification job: 64-row cross-validation report, also
+    written as CSV."""
+    report = cut_lineage(cross_validation_report(spark, data_dir))
+    csv_sink(report, f"{scratch_dir(spark, 'cross_validation')}/report")
+    return report

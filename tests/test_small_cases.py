@@ -8,6 +8,8 @@ from tessera.operators.documents import numeric_value, rare_pairs, unwind_collec
 from tessera.operators.links import short_codes
 from tessera.operators.ml.classify import classify_knn
 from tessera.operators.ml.cluster import calinski_harabasz, davies_bouldin, silhouette, squared_silhouette
+from tessera.sources.tables import RECEIPTS
+from tessera.streaming.retail import read_windows, sales_stream, start_daily_windows
 
 
 def test_a_line_break_never_matches(spark):
@@ -48,3 +50,20 @@ def test_short_codes_are_never_shared(spark):
     urls = spark.createDataFrame([(f"http://example.org/{i}",) for i in range(300)], "long_url string")
     codes = short_codes(urls, length=2).collect()
     assert len({r.code for r in codes}) == len(codes) == 300 and any(r.collision for r in codes)
+
+
+def test_a_receipt_dated_ahead_closes_no_window(spark, tmp_path):
+    # Invented receipts: the second is dated months after it arrives.
+    arrivals = [[("01-01-22", "2022-01-01 10:00:00"), ("31-12-22", "2022-01-01 11:00:00")],
+                [("02-01-22", "2022-01-02 10:00:00"), ("01-01-22", "2022-01-03 10:00:00")],
+                [(None, "2022-02-01 00:00:00")]]
+    for rows in arrivals:
+        receipts = spark.createDataFrame(rows, "invoice_date string, at string").select(
+            *[F.lit({"quantity": "2", "price": "100"}.get(f.name)).cast(f.dataType).alias(f.name)
+              for f in RECEIPTS if f.name not in ("invoice_date", "received_at")],
+            "invoice_date", F.to_timestamp("at").alias("received_at"))
+        receipts.write.mode("append").parquet(str(tmp_path / "in"))
+        stream = sales_stream(spark, str(tmp_path / "in"), "parquet")
+        start_daily_windows(stream, str(tmp_path / "state"), str(tmp_path / "out")).awaitTermination()
+    windows = read_windows(spark, str(tmp_path / "out")).orderBy("window_start").collect()
+    assert [(r.window_start.day, r.total_money_spent_EUR, r.total_transactions) for r in windows] == [(1, 40, 2), (2, 20, 1)]
