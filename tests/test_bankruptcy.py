@@ -136,8 +136,9 @@ def test_cross_validation_report_counts_are_consistent(spark, sf_dir):
     pos = folds.groupby("fold").label.sum().to_dict()
     size = folds.groupby("fold").size().to_dict()
     for r in report.itertuples():
-        in_set = size[r.fold] if r.set == "test" else sum(v for f, v in size.items() if f != r.fold)
-        pos_set = pos[r.fold] if r.set == "test" else sum(v for f, v in pos.items() if f != r.fold)
+        in_set = size[r.fold] if r.set == "test" else r.train_size
+        pos_set = pos[r.fold] if r.set == "test" else r.train_bankrupt
+        assert r.balanced == (r.set == "train")
         assert r.tp + r.tn + r.fp + r.fn == in_set
         assert r.tp + r.fn == pos_set
         assert 0.0 <= r.auc <= 1.0 and round(r.auc, 2) == r.auc
