@@ -19,10 +19,10 @@ def host_of(url: F.Column) -> F.Column:
 
 def visible_lines(html: F.Column) -> F.Column:
     """Text of a page with each block element on lines of its own."""
-    text = F.regexp_replace(html, r"(?is)<!--.*?-->|<(script|style)\b.*?</\1\s*>", " ")
-    text = F.regexp_replace(text, r"[\r\n]+", " ")
-    text = F.regexp_replace(text, rf"(?i)</?(?:{BLOCK_TAGS})\b[^>]*>", "\n")
-    text = F.regexp_replace(text, r"<[^>]*>", "")
+    text = F.regexp_replace(html, r"(?is)<(?:!--.*?-->|(script|style)\b.*?</\1\s*>)", " ")
+    text = F.replace(F.replace(text, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
+    text = F.regexp_replace(text, rf"(?i)</?+(?:{BLOCK_TAGS})\b[^>]*+>", "\n")
+    text = F.regexp_replace(text, r"<[^>]*+>", "")
     for entity, letter in ENTITIES.items():
         text = F.replace(text, F.lit(entity), F.lit(letter))
     return text
