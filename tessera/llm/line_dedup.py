@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_TAGS = "p|div|br|li|ul|ol|tr|td|th|table|h[1-6]|nav|header|footer|article|section|title|head|body|html|pre"
+PART_PAGES = 256
+MOST_LARGE_SITES = 10_000
 ENTITIES = {"&nbsp;": " ", "&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&copy;": "©", "&middot;": "·", "&amp;": "&"}
 
 
@@ -50,7 +52,8 @@ def drop_site_boilerplate(
     is a site of its own, and a null text is an empty page.
 
     A host has at most (lines for each page) / ``most_share`` such lines, so
-    they fit in one row per host.
+    they fit in one row per host. Large sites are cut into parts by page id, so
+    that no task gets all pages of a site.
     """
     lined = pages.select(F.col(id).alias("id"), F.coalesce(F.col(host), F.lit("")).alias("site"), F.col(host).alias("host"), text_lines(F.col(text)).alias("lines"))
     marks = F.array_distinct(F.transform("lines", lambda line: F.xxhash64(line)))
@@ -65,7 +68,17 @@ def drop_site_boilerplate(
     )
     known = F.coalesce("boilerplate", F.array().cast("array<bigint>"))
     kept = F.filter("lines", lambda line: ~F.array_contains(known, F.xxhash64(line)))
-    cleaned = lined.join(boilerplate, "site", "left").select("id", "host", "lines", kept.alias("kept"))
+    # At most MOST_LARGE_SITES sites have this many pages, which bounds the broadcast.
+    part_pages = max(PART_PAGES, pages.count() // MOST_LARGE_SITES)
+    large = totals.where(F.col("all_pages") > part_pages).select(
+        "site", F.ceil(F.col("all_pages") / part_pages).alias("parts")
+    )
+    parts = F.coalesce("parts", F.lit(1))
+    dealt = lined.join(F.broadcast(large), "site", "left").withColumn("part", F.pmod(F.xxhash64("id"), parts))
+    copied = boilerplate.join(F.broadcast(large), "site", "left").select(
+        "site", "boilerplate", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part")
+    )
+    cleaned = dealt.join(copied, ["site", "part"], "left").select("id", "host", "lines", kept.alias("kept"))
     return cleaned.select(
         F.col("id").alias(id),
         F.col("host").alias(host),

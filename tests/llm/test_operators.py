@@ -181,6 +181,12 @@ def test_site_boilerplate_is_dropped_per_host(spark):
     assert got[10].text == "Menu\nother" and got[11].text == "" and got[12].text == "Menu" and len(got) == 14
 
 
+def test_a_large_site_is_cleaned_in_parts(spark):
+    rows = [(i, "a.example", f"Menu\nown text {i}") for i in range(900)]
+    got = line_dedup.drop_site_boilerplate(spark.createDataFrame(rows, "page_id long, host string, text string")).collect()
+    assert sorted((r.page_id, r.text, r.dropped_lines) for r in got) == [(i, f"own text {i}", 1) for i in range(900)]
+
+
 def test_derived_records_refer_to_their_response(spark):
     # A made-up capture, a block without HTTP headers and a missing one.
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=latin-1\r\nETag: x1\r\n\r\n<p>caf\xe9 &amp; bar</p><script>no()</script><p>two"
