@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.ml import classify as C
@@ -237,7 +237,7 @@ REPORT_CLASSIFIERS = ["lda", "logistic", "tree", "forest", "knn", "gaussian_nb",
 def cross_validation_report(spark: SparkSession, data_dir: str, classifiers: list[str] | None = None,
                             parallel_fits: int = 6) -> DataFrame:
     """Four stratified folds x classifiers x (train, test): training sizes,
-    confusion cells and ROC area (rounded half-even to 2 decimals).
+    confusion cells and ROC area.
 
     Features are scaled with the usable rows' range; each fold trains on its
     rebalanced training rows and is scored on these and on its test rows,
@@ -278,13 +278,38 @@ def cross_validation_report(spark: SparkSession, data_dir: str, classifiers: lis
         counts.join(auc, by).join(sizes, "fold")
         .select("classifier", F.col("fold").cast("int"), "set", (F.col("set") == "train").alias("balanced"),
                 F.col("train_size").cast("long"), F.col("train_bankrupt").cast("long"),
-                "tp", "tn", "fp", "fn", F.bround("auc", 2).alias("auc"))
+                "tp", "tn", "fp", "fn", "auc")
     )
 
 
 def bankruptcy_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole classification job: 64-row cross-validation report, also
-    written as CSV."""
-    report = cut_lineage(cross_validation_report(spark, data_dir))
+    """The whole classification job: 64-row cross-validation report with ROC
+    areas rounded half-even to 2 decimals, also written as CSV."""
+    report = cut_lineage(cross_validation_report(spark, data_dir).withColumn("auc", F.bround("auc", 2)))
     csv_sink(report, f"{scratch_dir(spark, 'cross_validation')}/report")
     return report
+
+
+# Names of the classifiers in the ranking.
+SHORT_NAMES = {"lda": "LDA", "logistic": "LR", "tree": "Ctree", "forest": "RF", "knn": "kNN", "gaussian_nb": "NB",
+               "svm": "SVM", "boosted": "GB"}
+
+
+def rank_classifiers(report: DataFrame) -> DataFrame:
+    """Rank the classifiers of a cross-validation report by their mean ROC area
+    on unseen rows, ties by name; folds without an area are left out."""
+    rows = F.col("tp") + F.col("tn") + F.col("fp") + F.col("fn")
+    figures = [f(F.when(F.col("set") == part, value)).alias(f"{part}_{name}")
+               for name, f, value in (("rows", F.sum, rows), ("auc", F.avg, F.col("auc"))) for part in ("train", "test")]
+    by_score = Window.orderBy(F.col("test_auc").desc_nulls_last(), "classifier")
+    return report.groupBy("classifier").agg(*figures).withColumn("rank", F.row_number().over(by_score)).select(
+        "rank", "classifier", "train_rows", "test_rows", "train_auc", "test_auc")
+
+
+def classifier_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole model-choice job: cross-validate eight classifiers, write the
+    report as CSV and rank them by how well they separate unseen companies."""
+    names = F.create_map(*[F.lit(x) for pair in SHORT_NAMES.items() for x in pair])
+    report = cut_lineage(cross_validation_report(spark, data_dir).withColumn("classifier", names[F.col("classifier")]))
+    csv_sink(report, f"{scratch_dir(spark, 'classifier_ranking')}/report")
+    return rank_classifiers(report)

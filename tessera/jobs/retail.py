@@ -156,15 +156,53 @@ SELECT * EXCLUDE (errors) FROM (
   WHERE received_at >= TIMESTAMPTZ '{APPEND_CUTOFF}+00') WHERE len(errors) = 0
 """
 
+
+def current_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every invoice as it was last delivered, resent and corrected rows settled."""
+    return retail.latest_per_invoice(read_table(spark, data_dir, "receipts"))
+
+
+CURRENT_INVOICES_SQL = """
+SELECT * FROM receipts QUALIFY row_number() OVER (PARTITION BY invoice_no ORDER BY
+  received_at DESC NULLS LAST, customer_id DESC NULLS LAST, gender DESC NULLS LAST, age DESC NULLS LAST,
+  category DESC NULLS LAST, quantity DESC NULLS LAST, price DESC NULLS LAST, payment_method DESC NULLS LAST,
+  invoice_date DESC NULLS LAST, shopping_mall DESC NULLS LAST) = 1
+"""
+
+
+def arrival_order() -> list:
+    """Receipts by arrival, then invoice number, then the other columns."""
+    others = [c for c in RECEIPT_COLUMNS if c not in ("received_at", "invoice_no")]
+    return [F.col(c).asc_nulls_first() for c in ["received_at", "invoice_no", *others]]
+
+
+def apply_receipt_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All receipts, numbered from 1 in order of arrival, with the last valid
+    correction of each position put in its place."""
+    rows = retail.number_rows(read_table(spark, data_dir, "receipts"), arrival_order(), "received_at")
+    edited = retail.apply_row_edits(rows, read_table(spark, data_dir, "receipt_edits"))
+    return edited.select("row_no", *RECEIPT_COLUMNS, "edited")
+
+
+_ARRIVAL_SQL = ", ".join(f"{c} NULLS FIRST" for c in ["received_at", "invoice_no"] + [
+    c for c in RECEIPT_COLUMNS if c not in ("received_at", "invoice_no")])
+
+APPLY_RECEIPT_EDITS_SQL = f"""
+WITH held AS (SELECT row_number() OVER (ORDER BY {_ARRIVAL_SQL}) AS row_no, * FROM receipts),
+valid AS (SELECT * EXCLUDE (errors) FROM (SELECT *, {_ERRORS_SQL} AS errors FROM receipt_edits) WHERE len(errors) = 0),
+last AS (SELECT * FROM valid QUALIFY row_number() OVER (PARTITION BY row_no ORDER BY seq DESC) = 1)
+SELECT h.row_no, {", ".join(f"CASE WHEN l.seq IS NULL THEN h.{c} ELSE l.{c} END AS {c}" for c in retail.SALES_COLUMNS)},
+       h.received_at, l.seq IS NOT NULL AS edited
+FROM held h LEFT JOIN last l ON l.row_no = h.row_no
+"""
+
 PAGE, PAGE_SIZE = 3, 20
 
 
 def receipts_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page 3 of the receipts, 20 rows, ordered by arrival then invoice."""
     rows = read_table(spark, data_dir, "receipts")
-    order = [F.col(c).asc_nulls_first() for c in ["received_at", "invoice_no"] + [
-        c for c in RECEIPT_COLUMNS if c not in ("received_at", "invoice_no")]]
-    return retail.paginate(rows, order, PAGE, PAGE_SIZE)
+    return retail.paginate(rows, arrival_order(), PAGE, PAGE_SIZE)
 
 
 RECEIPTS_PAGE_SQL = f"""
@@ -186,15 +224,30 @@ FROM page, n
 """
 
 
+def typed_receipts(text: DataFrame) -> DataFrame:
+    """Receipts read as text, each column with its declared type; text that is
+    no number becomes null."""
+    types = {f.name: f.dataType.simpleString() for f in RECEIPTS.fields}
+    return text.select(*[F.col(c) if types[c] == "string" else F.col(c).try_cast(types[c]).alias(c) for c in text.columns])
+
+
+def import_receipt_files(spark: SparkSession, path: str, files: str = "*.csv", out_dir: str | None = None) -> DataFrame:
+    """Load every delivered CSV file (named like ``files``) under ``path`` into one typed sales table.
+
+    Header lines, blank lines and lines with a single cell are left out,
+    repeated records stay, and an empty cell is null.
+    """
+    out = out_dir or scratch_dir(spark, "import_receipt_files")
+    typed_receipts(csv_scan_text(spark, path, retail.SALES_COLUMNS, files)).write.mode("overwrite").parquet(f"{out}/sales")
+    return spark.read.parquet(f"{out}/sales")
+
+
 def validate_receipt_files(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
     """Validate receipt CSV files read as text: lines holding a single cell
     are skipped, numbers are read with ``try_cast`` (text that is not a
     number fails its rule), then the ten entry rules apply as in
     ``validate_receipts`` and the same tables are written."""
-    text = csv_scan_text(spark, path, RECEIPT_COLUMNS)
-    types = {f.name: f.dataType.simpleString() for f in RECEIPTS.fields}
-    typed = text.select(*[F.col(c).try_cast(types[c]).alias(c) if types[c] != "string" else F.col(c)
-                          for c in RECEIPT_COLUMNS])
+    typed = typed_receipts(csv_scan_text(spark, path, RECEIPT_COLUMNS))
     out = out_dir or scratch_dir(spark, "validate_receipt_files")
     checked = retail.validate_sales(typed)
     checked.write.mode("overwrite").parquet(f"{out}/checked")

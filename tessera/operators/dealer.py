@@ -22,7 +22,7 @@ from tessera.operators.ranking import bucketed_row_number, range_bucket
 CAR_FIELDS = ["brand", "model", "fuel", "engine", "seats", "price", "info", "amount"]
 CAR_COLUMNS = ["id", *CAR_FIELDS, "dealership_afm"]
 SLOTS = 16
-RANK_BUCKETS = 64
+RANK_BUCKETS = 4096
 
 
 def car_rules(prefix: str = "") -> list[tuple[Column, str]]:

@@ -20,7 +20,7 @@ from tessera.operators.ranking import bucketed_row_number, value_bucket
 HEALTHY, BANKRUPT = 1, 2
 # Class names of the two company statuses.
 CLASS_NAMES = {HEALTHY: "Healthy", BANKRUPT: "Bankrupt"}
-HASH_BITS = 8
+HASH_BITS = 16
 
 
 def present(c: str | Column) -> Column:

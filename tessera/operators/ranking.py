@@ -43,6 +43,23 @@ def bucketed_row_number(
     )
 
 
+def bucketed_totals_before(df: DataFrame, bucket: Column, order: str, values: Sequence[str]) -> DataFrame:
+    """Replace every column of ``values`` by its sum over all rows with a
+    smaller ``order``, 0 where there is none.
+
+    ``bucket`` must be non-decreasing in ``order``. Buckets are summed first,
+    so that no task orders the whole table.
+    """
+    b = "_total_bucket"
+    with_bucket = df.withColumn(b, bucket)
+    sums = with_bucket.groupBy(b).agg(*[F.sum(v).alias(v) for v in values])
+    before = Window.orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    starts = sums.select(b, *[F.coalesce(F.sum(v).over(before), F.lit(0)).alias(f"_start_{v}") for v in values])
+    inner = Window.partitionBy(b).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+    totals = {v: F.coalesce(F.sum(v).over(inner), F.lit(0)) + F.col(f"_start_{v}") for v in values}
+    return with_bucket.join(starts, b).withColumns(totals).drop(b, *[f"_start_{v}" for v in values])
+
+
 def value_bucket(value: Column, bounds: Column) -> Column:
     """Bucket of ``value`` against an ascending ``bounds`` array: the number of
     bounds strictly below it. Monotone in ``value``."""

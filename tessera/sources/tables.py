@@ -31,6 +31,10 @@ RECEIPTS = _struct(
 
 AWARDS = _struct(("wins", _I), ("nominations", _I), ("text", _S))
 
+RECEIPT_EDITS = _struct(
+    ("seq", _L), ("row_no", _L), *[(f.name, f.dataType) for f in RECEIPTS.fields if f.name != "received_at"],
+)
+
 MOVIES = _struct(
     ("_id", _S), ("title", _S), ("year", _S), ("released", _TS), ("rated", _S),
     ("runtime", _I), ("num_mflix_comments", _I), ("genres", T.ArrayType(_S)),
@@ -92,8 +96,13 @@ FIRE_PLANS = _struct(
 
 EMBEDDINGS = _struct(("vec_id", _L), ("embedding", T.ArrayType(T.FloatType())), ("label", _I))
 
+IMAGES = _struct(("image_id", _L), ("split", _S), ("label", _I), ("pixels", T.ArrayType(_IA)))
+
+GEO_LINES = _struct(("line_id", _L), ("layer", _S), ("line", _S))
+
 SCHEMAS: dict[str, T.StructType] = {
     "receipts": RECEIPTS,
+    "receipt_edits": RECEIPT_EDITS,
     "movies": MOVIES,
     "movie_comments": MOVIE_COMMENTS,
     "qa_nodes": QA_NODES,
@@ -106,6 +115,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "alloc_plans": ALLOC_PLANS,
     "fire_plans": FIRE_PLANS,
     "embeddings": EMBEDDINGS,
+    "images": IMAGES,
+    "geo_lines": GEO_LINES,
 }
 
 
