@@ -143,3 +143,12 @@ def test_cross_validation_report_counts_are_consistent(spark, sf_dir):
         assert r.tp + r.fn == pos_set
         assert 0.0 <= r.auc <= 1.0 and round(r.auc, 2) == r.auc
     assert report.groupby(["classifier", "fold"]).train_size.nunique().max() == 1
+
+
+def test_ranking_leaves_out_folds_without_an_area(spark):
+    rows = [("a", "test", 1, 2, 3, 4, 0.5), ("a", "test", 1, 1, 1, 1, None), ("b", "test", 1, 1, 1, 1, 0.5),
+            ("c", "test", 1, 1, 1, 1, None), ("d", "test", 1, 1, 1, 1, 0.75), ("d", "train", 2, 2, 2, 2, 1.0)]
+    report = spark.createDataFrame(rows, "classifier string, set string, tp long, tn long, fp long, fn long, auc double")
+    ranked = B.rank_classifiers(report).orderBy("rank").collect()
+    assert [(r.classifier, r.test_rows, r.test_auc) for r in ranked] == [("d", 4, 0.75), ("a", 14, 0.5), ("b", 4, 0.5), ("c", 4, None)]
+    assert ranked[0].train_rows == 8 and ranked[0].train_auc == 1.0

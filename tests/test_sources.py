@@ -5,6 +5,7 @@ import json
 from pyspark.sql import functions as F
 
 from tessera.functions.arrays import flatten_scale
+from tessera.jobs.retail import import_receipt_files
 from tessera.operators.retail import SALES_COLUMNS, validate_sales
 from tessera.sources.csv import csv_export_clean, csv_scan, csv_scan_text, csv_sink
 from tessera.sources.geojson import geojson_scan
@@ -73,3 +74,15 @@ def test_entry_rules_and_clean_export(spark, tmp_path):
     csv_export_clean(spark.createDataFrame([(" a ", 1), ("b", 2)], "x string, n int"), out)
     text = sorted(r.value for r in spark.read.text(out).collect())
     assert text == ["a ,1", "b,2", "x,n"]
+
+
+def test_imported_files_keep_every_value(spark, tmp_path):
+    # Records invented for the test, with stray lines between them.
+    header = ",".join(SALES_COLUMNS)
+    (tmp_path / "one.csv").write_text(
+        header + '\n\n"R ""5"" \\",  ,"a, b",7,\\,2,0.30000000000000004,"""",01-02-24,\n' + "END\n", encoding="utf-8")
+    (tmp_path / "two.csv").write_text(header + "\nR-6,,,,,,,,,\nEND\n\n", encoding="utf-8")
+    rows = import_receipt_files(spark, str(tmp_path), out_dir=str(tmp_path / "out")).orderBy("invoice_no").collect()
+    assert [tuple(r) for r in rows] == [
+        ('R "5" \\', "  ", "a, b", 7, "\\", 2, 0.30000000000000004, '"', "01-02-24", None),
+        ("R-6", *[None] * 9)]
