@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from tessera.llm.batches import examples_of, map_texts, text_bytes
 from tessera.runtime import cut_lineage
 
-VOCABULARY = 30_000
-MOST_PAIRS = 400_000
+LEAST_WORD_SHARE = 2e-6
+LEAST_PAIR_SHARE = 1e-6
 MAX_EXAMPLES = 20_000
 PAIR_WEIGHT = 0.7
 UNKNOWN = 0
@@ -95,22 +95,20 @@ def fit_loss_difference(
     """Count words and word pairs for both models.
 
     The background model covers every document, the target model about
-    ``max_examples`` labelled 1 at most. Both share the most frequent words of
-    the target texts as their vocabulary, all others being one unknown word,
-    and the corpus's most frequent word pairs; other pairs fall back to the
-    single word. These two sizes bound what each task receives.
+    ``max_examples`` labelled 1 at most. Both share one vocabulary: the words
+    that make up at least ``LEAST_WORD_SHARE`` of the target texts, all others
+    being one unknown word, and the word pairs that make up at least
+    ``LEAST_PAIR_SHARE`` of the corpus; other pairs fall back to the single
+    word. At most one over its share of either can exist, which bounds what
+    each task receives at every corpus size.
     """
     corpus = documents.select(text_bytes(text).alias("text"))
     targets = examples_of(documents, labels.where(F.col(label) == 1), id, text, label, max_examples)
-    frequent = (
-        targets.mapInArrow(count_words, "word binary, times long")
-        .groupBy("word")
-        .agg(F.sum("times").alias("times"))
-        .orderBy(F.desc("times"), "word")
-        .limit(VOCABULARY)
-        .collect()
+    seen = cut_lineage(
+        targets.mapInArrow(count_words, "word binary, times long").groupBy("word").agg(F.sum("times").alias("times"))
     )
-    words = {bytes(r.word): i + 1 for i, r in enumerate(frequent)}
+    least = LEAST_WORD_SHARE * (seen.agg(F.sum("times")).first()[0] or 0)
+    words = {word: i + 1 for i, word in enumerate(sorted(bytes(r.word) for r in seen.where(F.col("times") >= least).collect()))}
     counts = cut_lineage(
         pair_counts(corpus, words, "background")
         .join(pair_counts(targets, words, "target"), "pair", "left")
@@ -120,8 +118,8 @@ def fit_loss_difference(
     single = np.full((2, len(words) + 1), 0.5)
     for row in counts.where("pair < 0").collect():
         single[:, -1 - row.pair] += row.target, row.background
-    top = counts.where("pair >= 0").orderBy(F.desc("background"), "pair").limit(MOST_PAIRS)
-    kept = top.select("pair", "target", "background").toArrow()
+    frequent = (F.col("pair") >= 0) & (F.col("background") >= LEAST_PAIR_SHARE * float(single[1].sum()))
+    kept = counts.where(frequent).select("pair", "target", "background").toArrow()
     pairs, *seen = (kept.column(c).to_numpy() for c in ("pair", "target", "background"))
     order = np.argsort(pairs)
     pairs, seen = pairs[order], np.array(seen)[:, order]
