@@ -11,13 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import parse_iso_day, slot_label
 from tessera.functions.rules import failed_rules
 from tessera.functions.text import WHITESPACE_CLASS, is_blank
-from tessera.operators.ranking import bucketed_row_number, range_bucket
+from tessera.operators.ranking import bucketed_last_value, bucketed_row_number, range_bucket
 
 CAR_FIELDS = ["brand", "model", "fuel", "engine", "seats", "price", "info", "amount"]
 CAR_COLUMNS = ["id", *CAR_FIELDS, "dealership_afm"]
@@ -253,49 +253,48 @@ def replay_catalogue(cars: DataFrame, requests: DataFrame) -> tuple[DataFrame, D
     Each car's log is cut into segments at its successful updates; a segment
     starts with the stock the update set (or the catalogue stock). The n-th
     purchase of a segment succeeds exactly when n <= that stock, so ranks
-    within segments decide every purchase without a sequential scan.
+    within segments decide every purchase without a sequential scan. Updates
+    and purchases share one log, in which every purchase takes the last update
+    before it; a busy car's log is spread over buckets of ``seq``.
     """
     ups = update_status(cars, requests).where(F.col("status") == "updated").select("car_id", "seq", "car")
-    base = cars.select(
-        F.col("id").alias("car_id"), F.lit(None).cast("long").alias("seg_seq"),
-        F.struct(*[F.col(f) for f in CAR_FIELDS]).alias("car"),
-    )
-    segs = base.unionByName(ups.select("car_id", F.col("seq").alias("seg_seq"), "car"))
-    nxt = Window.partitionBy("car_id").orderBy(F.col("seg_seq").asc_nulls_first())
-    segs = segs.withColumn("seg_end", F.lead("seg_seq").over(nxt)).withColumn("seg_key", F.coalesce("seg_seq", F.lit(-1)))
     purchases = requests.where(F.col("op") == "purchase").select("seq", "car_id")
-    p, s = purchases.alias("p"), segs.alias("s")
-    cond = (
-        (F.col("p.car_id") == F.col("s.car_id"))
-        & (F.col("s.seg_seq").isNull() | (F.col("s.seg_seq") < F.col("p.seq")))
-        & (F.col("s.seg_end").isNull() | (F.col("s.seg_end") > F.col("p.seq")))
-    )
-    placed = p.join(s, cond, "left").select(
-        F.col("p.seq").alias("seq"), F.col("p.car_id").alias("car_id"), F.col("s.seg_key").alias("seg_key"),
-        F.col("s.car.amount").alias("stock"),
+    stock = cars.select(F.col("id").alias("car_id"), F.col("amount").alias("first_stock"), F.lit(True).alias("known"))
+    asked = purchases.join(stock, "car_id", "left")
+    log = asked.where("known").select("car_id", "seq", "first_stock", F.lit(None).alias("update")).unionByName(
+        ups.select("car_id", "seq", F.lit(None).cast("int").alias("first_stock"),
+                   F.struct(F.col("seq").alias("seq"), F.col("car.amount").alias("amount")).alias("update")))
+    # A purchase goes before an update of the same seq.
+    order = F.struct("seq", F.col("update").isNotNull())
+    placed = bucketed_last_value(
+        log, ["car_id"], range_bucket(requests, "seq", RANK_BUCKETS), order, "update", "latest"
+    ).where(F.col("update").isNull()).select(
+        "seq", "car_id", F.coalesce("latest.seq", F.lit(-1)).alias("seg_key"),
+        F.when(F.col("latest").isNull(), F.col("first_stock")).otherwise(F.col("latest.amount")).alias("stock"),
     )
-    known = placed.where(F.col("seg_key").isNotNull())
-    ranked = _rank_in_groups(known, ["car_id", "seg_key"])
+    ranked = _rank_in_groups(placed, ["car_id", "seg_key"])
     ok = F.coalesce((F.col("stock") > 0) & (F.col("rank") <= F.col("stock")), F.lit(False))
     decided = ranked.select("seq", "car_id", "seg_key", F.when(ok, "ok").otherwise("sold_out").alias("status"))
     status = decided.select("seq", "car_id", "status").unionByName(
-        placed.where(F.col("seg_key").isNull()).select("seq", "car_id", F.lit("unknown_car").alias("status"))
+        asked.where("known IS NULL").select("seq", "car_id", F.lit("unknown_car").alias("status"))
     )
     sold_per_seg = decided.where(F.col("status") == "ok").groupBy("car_id", "seg_key").agg(
         F.count(F.lit(1)).alias("n")
     )
-    last = segs.where(F.col("seg_end").isNull()).join(sold_per_seg, ["car_id", "seg_key"], "left")
     total_sold = sold_per_seg.groupBy("car_id").agg(F.sum("n").alias("sold"))
+    last = ups.groupBy("car_id").agg(F.max_by(F.struct("seq", "car"), "seq").alias("last"))
+    base = F.struct(*[F.col(f) for f in CAR_FIELDS])
     final = (
-        cars.select(F.col("id").alias("car_id"), "dealership_afm")
-        .join(last, "car_id").join(total_sold, "car_id", "left")
-        .select(
-            F.col("car_id").alias("id"),
-            *[F.col("car")[f].alias(f) for f in CAR_FIELDS if f != "amount"],
-            "dealership_afm",
-            (F.col("car.amount") - F.coalesce("n", F.lit(0))).cast("int").alias("amount"),
-            F.coalesce("sold", F.lit(0)).cast("long").alias("sold"),
-        )
+        cars.select(F.col("id").alias("car_id"), "dealership_afm", base.alias("base"))
+        .join(last, "car_id", "left")
+        .withColumn("seg_key", F.coalesce("last.seq", F.lit(-1)))
+        .join(sold_per_seg, ["car_id", "seg_key"], "left").join(total_sold, "car_id", "left")
+        .withColumns({f: F.when(F.col("last").isNull(), F.col("base")[f]).otherwise(F.col("last.car")[f]) for f in CAR_FIELDS})
+        .withColumns({
+            "id": F.col("car_id"),
+            "amount": (F.col("amount") - F.coalesce("n", F.lit(0))).cast("int"),
+            "sold": F.coalesce("sold", F.lit(0)).cast("long"),
+        })
         .select(*CAR_COLUMNS, "sold")
     )
     return final, status

@@ -43,6 +43,30 @@ def bucketed_row_number(
     )
 
 
+def bucketed_last_value(
+    df: DataFrame, keys: Sequence[str], bucket: Column, order: Column, value: str, out: str
+) -> DataFrame:
+    """Add ``out`` = the last ``value`` that is not null within ``keys``, up to
+    and including the row in ``order``; null where there is none yet.
+
+    ``bucket`` must be non-decreasing along ``order``. Each bucket hands its
+    last value on to those after it, so that no task orders a whole group.
+    """
+    keys = list(keys)
+    b = "_value_bucket"
+    with_bucket = df.withColumn(b, bucket)
+    ends = with_bucket.where(F.col(value).isNotNull()).groupBy(*keys, b).agg(F.max_by(value, order).alias("_end"))
+    everywhere = with_bucket.select(*keys, b).distinct().join(ends, [*keys, b], "left")
+    before = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    carried = everywhere.select(*keys, b, F.last("_end", ignorenulls=True).over(before).alias("_carried"))
+    inner = Window.partitionBy(*keys, b).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        with_bucket.join(carried, [*keys, b])
+        .withColumn(out, F.coalesce(F.last(value, ignorenulls=True).over(inner), "_carried"))
+        .drop(b, "_carried")
+    )
+
+
 def bucketed_totals_before(df: DataFrame, bucket: Column, order: str, values: Sequence[str]) -> DataFrame:
     """Replace every column of ``values`` by its sum over all rows with a
     smaller ``order``, 0 where there is none.

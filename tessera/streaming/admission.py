@@ -1,16 +1,18 @@
 """Request admission as requests arrive, with per-key state kept in the
 checkpoint: purchases against stock, test-drive slots, and link inserts.
 
-Each job groups a micro-batch by its key and walks that key's requests in
-``seq`` order inside ``applyInPandasWithState``; the state carries what
-earlier batches decided. The result equals the batch job as long as ``seq``
-never goes backwards between batches.
+Requests that can be refused by themselves are decided without state. The
+others of a micro-batch are grouped by their key and decided in ``seq`` order
+inside ``applyInPandasWithState``; the state carries what earlier batches
+decided. The result equals the batch job as long as ``seq`` never goes
+backwards between batches. A group holds only the few columns that decide it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,11 @@ from tessera.functions.dates import parse_iso_day, slot_label
 from tessera.operators.dealer import SLOTS
 from tessera.operators.links import inserts
 
+
+def _in_order(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    return pd.concat(list(batches)).sort_values("seq", kind="stable")
+
+
 PURCHASE_STATUS = "seq long, car_id long, status string"
 
 
@@ -28,27 +35,20 @@ def purchase_admission(requests: DataFrame, cars: DataFrame) -> DataFrame:
     """Purchases in arrival order: 'unknown_car', 'ok' while accepted
     purchases of the car are fewer than its stock, else 'sold_out'. State:
     one accepted-count per car. ``cars`` is a static lookup."""
-    stock = cars.select(F.col("id").alias("car_id"), "amount", F.lit(True).alias("known"))
+    stock = cars.select(F.col("id").alias("car_id"), F.coalesce("amount", F.lit(0)).alias("amount"))
     p = requests.where(F.col("op") == "purchase").select("seq", "car_id").join(stock, "car_id", "left")
 
     def admit(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches)).sort_values("seq")
+        rows = _in_order(batches)
         accepted = state.get[0] if state.exists else 0
-        out = []
-        for seq, car_id, amount, known in rows[["seq", "car_id", "amount", "known"]].itertuples(index=False):
-            if car_id is None or pd.isna(car_id) or known is None or pd.isna(known):
-                status = "unknown_car"
-            elif not pd.isna(amount) and amount > 0 and accepted < amount:
-                status = "ok"
-                accepted += 1
-            else:
-                status = "sold_out"
-            out.append((seq, car_id, status))
-        state.update((accepted,))
-        yield pd.DataFrame(out, columns=["seq", "car_id", "status"])
-
-    return p.groupBy("car_id").applyInPandasWithState(
+        ok = accepted + np.arange(len(rows)) < rows["amount"].to_numpy()
+        state.update((accepted + int(ok.sum()),))
+        yield rows[["seq", "car_id"]].assign(status=np.where(ok, "ok", "sold_out"))
+
+    decided = p.where("amount IS NOT NULL").groupBy("car_id").applyInPandasWithState(
         admit, PURCHASE_STATUS, "accepted long", "append", GroupStateTimeout.NoTimeout)
+    unknown = p.where("amount IS NULL").select("seq", "car_id", F.lit("unknown_car").alias("status"))
+    return decided.unionByName(unknown)
 
 
 RESERVATION_STATUS = "seq long, car_id long, day date, timeslot int, status string, slot_label string"
@@ -57,7 +57,7 @@ RESERVATION_STATUS = "seq long, car_id long, day date, timeslot int, status stri
 def reservation_admission(requests: DataFrame, cars: DataFrame) -> DataFrame:
     """Reservations in arrival order with the checks of the batch job; the
     first valid request per (car, day, slot) gets 'ok'. State: the booked
-    (day, slot) pairs of each car."""
+    slots of each car and day."""
     ids = cars.select(F.col("id").alias("car_id"), F.lit(True).alias("known"))
     r = requests.where(F.col("op") == "reserve").select("seq", "car_id", "date", "timeslot").join(ids, "car_id", "left")
     r = r.withColumn("day", parse_iso_day("date"))
@@ -65,28 +65,22 @@ def reservation_admission(requests: DataFrame, cars: DataFrame) -> DataFrame:
     r = r.withColumn("check", F.when(F.col("known").isNull(), "unknown_car")
                      .when(F.col("day").isNull(), "invalid_date")
                      .when(slot.isNull() | (slot < 0) | (slot >= SLOTS), "invalid_slot"))
-    r = r.withColumn("label", slot_label("timeslot"))
 
     def admit(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches)).sort_values("seq")
-        booked = set(state.get[0]) if state.exists else set()
-        out = []
-        cols = ["seq", "car_id", "day", "timeslot", "check", "label"]
-        for seq, car_id, day, ts, check, label in rows[cols].itertuples(index=False):
-            slot_key = f"{day}|{ts}"
-            if isinstance(check, str):
-                out.append((seq, car_id, None, ts, check, None))
-            elif slot_key in booked:
-                out.append((seq, car_id, None, ts, "taken", None))
-            else:
-                booked.add(slot_key)
-                out.append((seq, car_id, day, ts, "ok", label))
-        state.update((sorted(booked),))
-        yield pd.DataFrame(out, columns=["seq", "car_id", "day", "timeslot", "status", "slot_label"])
-
-    # One group per car: its booked (day, slot) pairs are the state.
-    return r.groupBy("car_id").applyInPandasWithState(
-        admit, RESERVATION_STATUS, "booked array<string>", "append", GroupStateTimeout.NoTimeout)
+        rows = _in_order(batches)
+        booked = list(state.get[0]) if state.exists else []
+        taken = rows["timeslot"].isin(booked) | rows["timeslot"].duplicated()
+        state.update((booked + rows["timeslot"][~taken].tolist(),))
+        yield rows.assign(status=np.where(taken, "taken", "ok"))
+
+    decided = r.where("check IS NULL").select("seq", "car_id", "day", "timeslot").groupBy("car_id", "day").applyInPandasWithState(
+        admit, "seq long, car_id long, day date, timeslot int, status string", "booked array<int>", "append",
+        GroupStateTimeout.NoTimeout)
+    refused = r.where("check IS NOT NULL").select("seq", "car_id", "day", "timeslot", F.col("check").alias("status"))
+    is_ok = F.col("status") == "ok"
+    return decided.unionByName(refused).select(
+        "seq", "car_id", F.when(is_ok, F.col("day")).alias("day"), "timeslot", "status",
+        F.when(is_ok, slot_label("timeslot")).alias("slot_label"))
 
 
 LINK_STATUS = "seq long, long_url string, status string, code string"
@@ -96,22 +90,15 @@ def link_registration(log: DataFrame) -> DataFrame:
     """Link inserts in arrival order: the first insert of an exact URL is
     'created' with its code; later ones are 'exists' with that code. State:
     the code handed out for each known URL."""
-    ins = inserts(log)
-
     def admit(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches)).sort_values("seq")
-        code = state.get[0] if state.exists else None
-        out = []
-        for seq, url, c in rows[["seq", "long_url", "code"]].itertuples(index=False):
-            if code is None:
-                code = c
-                out.append((seq, url, "created", c))
-            else:
-                out.append((seq, url, "exists", code))
+        rows = _in_order(batches)
+        new = not state.exists
+        code = rows["code"].iloc[0] if new else state.get[0]
         state.update((code,))
-        yield pd.DataFrame(out, columns=["seq", "long_url", "status", "code"])
+        created = new & (np.arange(len(rows)) == 0)
+        yield rows[["seq", "long_url"]].assign(status=np.where(created, "created", "exists"), code=code)
 
-    return ins.groupBy("long_url").applyInPandasWithState(
+    return inserts(log).select("seq", "long_url", "code").groupBy("long_url").applyInPandasWithState(
         admit, LINK_STATUS, "code string", "append", GroupStateTimeout.NoTimeout)
 
 
