@@ -228,6 +228,8 @@ def dealer_app_replay(spark: SparkSession, data_dir: str, out_dir: str | None =
     new_cars = D.append_cars(cars, reqs, parties)
     reservations = D.apply_reservations(cars, reqs)
     final, purchases = D.replay_catalogue(cars, reqs)
+    final.write.mode("overwrite").parquet(f"{out}/final_cars")
+    final = spark.read.parquet(f"{out}/final_cars")
     updates = D.update_status(cars, reqs)
     adds = reqs.where(F.col("op") == "add_car").select("seq").join(
         new_cars.select("seq", F.lit("added").alias("status")), "seq", "left"
@@ -243,5 +245,4 @@ def dealer_app_replay(spark: SparkSession, data_dir: str, out_dir: str | None =
     parties.where(F.col("status") == "registered").write.mode("overwrite").parquet(f"{out}/parties")
     final.drop("sold").unionByName(new_cars.drop("seq")).write.mode("overwrite").parquet(f"{out}/catalogue")
     reservations.where(F.col("status") == "ok").write.mode("overwrite").parquet(f"{out}/reservations")
-    final.write.mode("overwrite").parquet(f"{out}/final_cars")
-    return spark.read.parquet(f"{out}/final_cars")
+    return final

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import retail
-from tessera.runtime import scratch_dir
+from tessera.runtime import cut_lineage, scratch_dir
 from tessera.sources.csv import csv_export_clean, csv_scan_text, csv_sink
 from tessera.sources.tables import RECEIPTS, read_table
 
@@ -82,7 +82,7 @@ def retail_batch_report(spark: SparkSession, data_dir: str, out_dir: str | None
     clean = retail.clean_sales(read_table(spark, data_dir, "receipts"))
     csv_sink(retail.count_by_quantity(clean), f"{out}/transactions_by_quantity")
     csv_sink(retail.line_totals(clean), f"{out}/invoice_totals")
-    stats = retail.sorted_by_mall(retail.mall_statistics(clean))
+    stats = retail.sorted_by_mall(cut_lineage(retail.mall_statistics(clean)))
     csv_sink(stats, f"{out}/mall_statistics")
     return stats
 

@@ -8,6 +8,7 @@ from tessera.operators.documents import numeric_value, rare_pairs, unwind_collec
 from tessera.operators.links import short_codes
 from tessera.operators.ml.classify import classify_knn
 from tessera.operators.ml.cluster import calinski_harabasz, davies_bouldin, silhouette, squared_silhouette
+from tessera.operators.ranking import bucketed_last_value
 from tessera.sources.tables import RECEIPTS
 from tessera.streaming.retail import read_windows, sales_stream, start_daily_windows
 
@@ -46,6 +47,14 @@ def test_neighbours_of_repeated_rows(spark):
     assert all(r.prediction == r.label for r in classify_knn(train, score).collect())
 
 
+def test_last_value_crosses_buckets_and_groups(spark):
+    rows = [(1, 1, None), (1, 2, "a"), (1, 3, None), (1, 40, None), (1, 41, "b"), (1, 90, None), (2, 50, None)]
+    df = spark.createDataFrame(rows, "key int, at int, value string")
+    got = bucketed_last_value(df, ["key"], F.floor(F.col("at") / 10), F.col("at"), "value", "last").collect()
+    assert sorted((r.key, r.at, r.last) for r in got) == [
+        (1, 1, None), (1, 2, "a"), (1, 3, "a"), (1, 40, "a"), (1, 41, "b"), (1, 90, "b"), (2, 50, None)]
+
+
 def test_short_codes_are_never_shared(spark):
     urls = spark.createDataFrame([(f"http://example.org/{i}",) for i in range(300)], "long_url string")
     codes = short_codes(urls, length=2).collect()
