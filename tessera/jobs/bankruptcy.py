@@ -250,25 +250,25 @@ def cross_validation_report(spark: SparkSession, data_dir: str, classifiers: lis
     balanced = P.rebalanced_training(folds.select("company_id", "label", "fold"), "company_id", FOLDS, RATIO, SEED)
     balanced = balanced.join(scaled.select("company_id", "features"), "company_id").cache()
     fold_of = folds.select("company_id", F.col("fold").alias("row_fold"))
+    out = scratch_dir(spark, "cross_validation_scores")
 
-    def run(name: str, f: int) -> DataFrame:
+    def run(name: str, f: int) -> str:
         train = balanced.where(F.col("fold") == f).select("company_id", "features", "label")
         test = folds.where(F.col("fold") == f).select("company_id", "features", "label")
         preds = C.CLASSIFIERS[name](train, train.unionByName(test)).join(fold_of, "company_id")
-        return cut_lineage(preds.select(
+        preds.select(
             F.lit(name).alias("classifier"), F.lit(f).alias("fold"),
             F.when(F.col("row_fold") == f, "test").otherwise("train").alias("set"),
-            "label", "prediction", "score"))
+            "label", "prediction", "score").write.parquet(f"{out}/{name}-{f}")
+        return f"{out}/{name}-{f}"
 
     # The fits are independent; submitting them from a few threads lets
     # Spark run their jobs side by side instead of idling between them.
     grid = [(name, f) for name in (classifiers or REPORT_CLASSIFIERS) for f in range(FOLDS)]
     with ThreadPoolExecutor(max_workers=parallel_fits) as pool:
-        runs = list(pool.map(lambda nf: run(*nf), grid))
-    allp = runs[0]
-    for r in runs[1:]:
-        allp = allp.unionByName(r)
-    allp = allp.cache()
+        scored = list(pool.map(lambda nf: run(*nf), grid))
+    # One scan packs the many small files of all fits into few partitions.
+    allp = spark.read.parquet(*scored)
     by = ["classifier", "fold", "set"]
     counts = M.confusion_counts(allp, by)
     auc = M.roc_auc(allp, by)
