@@ -5,6 +5,8 @@ Places are rows with an id, a name, a longitude and a latitude in degrees.
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,6 +45,13 @@ def _cube(point: str, edge: float) -> Column:
     return F.struct(*[F.floor(F.col(f"{point}.{axis}") / edge).alias(axis) for axis in "xyz"])
 
 
+def _all_cubes(edge: float) -> Column:
+    """Every cube of this size that the globe can touch."""
+    reach = int(1 / edge)
+    places = product(range(-reach, reach + 1), repeat=3)
+    return F.array(*[F.struct(*[F.lit(at).cast("long").alias(axis) for axis, at in zip("xyz", p)]) for p in places])
+
+
 def _straight(a: str, b: str) -> Column:
     return F.sqrt(sum((F.col(f"{a}.{axis}") - F.col(f"{b}.{axis}")) ** 2 for axis in "xyz"))
 
@@ -66,10 +75,10 @@ def nearest_place(places: DataFrame, targets: DataFrame) -> DataFrame:
     spots = _spots(places)
     search = spots.select("spot").distinct().withColumn("from", _xyz("spot"))
 
-    search = search.withColumn("parent", F.lit(0))
+    search = search.withColumn("parent", F.explode(_all_cubes(CUBE_EDGES[0])))
     per_spot = Window.partitionBy("spot")
     for n, edge in enumerate(CUBE_EDGES):
-        parent = F.lit(0) if n == 0 else F.col(f"cube{n - 1}")
+        parent = F.col(f"cube{max(0, n - 1)}")
         cubes = at.groupBy(parent.alias("parent"), F.col(f"cube{n}").alias("cube")).agg(F.min("point").alias("member"))
         near = search.join(F.broadcast(cubes) if edge >= BROADCAST_EDGE else cubes, "parent")
         near = near.withColumn("away", _straight("from", "member")).withColumn("best", F.min("away").over(per_spot))
