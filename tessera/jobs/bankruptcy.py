@@ -282,10 +282,15 @@ def cross_validation_report(spark: SparkSession, data_dir: str, classifiers: lis
     )
 
 
+def rounded_areas(report: DataFrame) -> DataFrame:
+    """The report with its ROC areas rounded half-even to 2 decimals."""
+    return report.withColumn("auc", F.bround("auc", 2))
+
+
 def bankruptcy_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole classification job: 64-row cross-validation report with ROC
     areas rounded half-even to 2 decimals, also written as CSV."""
-    report = cut_lineage(cross_validation_report(spark, data_dir).withColumn("auc", F.bround("auc", 2)))
+    report = cut_lineage(rounded_areas(cross_validation_report(spark, data_dir)))
     csv_sink(report, f"{scratch_dir(spark, 'cross_validation')}/report")
     return report
 

@@ -128,7 +128,7 @@ def test_approx_quartiles_are_values_within_one_percent_rank(spark, sf_dir):
 
 
 def test_cross_validation_report_counts_are_consistent(spark, sf_dir):
-    report = B.cross_validation_report(spark, sf_dir, classifiers=["lda", "gaussian_nb"]).toPandas()
+    report = B.rounded_areas(B.cross_validation_report(spark, sf_dir, classifiers=["lda", "gaussian_nb"])).toPandas()
     assert len(report) == 2 * 4 * 2
     assert list(report.columns) == ["classifier", "fold", "set", "balanced", "train_size", "train_bankrupt",
                                     "tp", "tn", "fp", "fn", "auc"]
