@@ -1,8 +1,9 @@
 """Toxicity scores from the nearest labelled examples by TF-IDF cosine.
 
-Terms are words and word beginnings, so that inflected forms of a word meet.
-Of these, the model keeps the terms that labels speak about most clearly, and
-holds the examples in an inverted index cut into blocks of examples. For each
+Terms are all words of the examples, and word beginnings that several words
+share, so that inflected forms of a word meet. Rare terms weigh more, and so do
+terms that differ between the labels; clean words count in every cosine too.
+All examples stand in an inverted index cut into blocks of examples. For each
 term and block the index knows the largest weight, which bounds every cosine
 in the block: blocks that can't hold a nearest example are never opened, and
 the neighbours found are exact.
@@ -17,32 +18,30 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.batches import examples_of, map_texts, slices
 
 WORD = re.compile(r"[^\W\d_]+")
-BEGINNINGS = (3, 4, 5, 6)
+BEGINNING = 5
+LEAST_FORMS = 3
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 4096
-MIN_EXAMPLES_OF_TERM = 5
-MIN_ASSOCIATION = 20.0
-LEAST_OF_STRONGEST = 0.05
-BLOCK = 256
+BLOCK = 8192
 NEIGHBOURS = 15
 PRIOR_VOTES = 1.0
 EVIDENCE = 3
 
 
 def word_terms(word: str) -> list[str]:
-    """The word itself, closed by a full stop, and its beginnings."""
-    return [word + ".", *(word[:length] for length in BEGINNINGS if len(word) > length)]
+    """The word itself, closed by a full stop, and its beginning."""
+    return [word + ".", word[:BEGINNING]] if len(word) > BEGINNING else [word + "."]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Labelled examples as unit vectors over the kept terms, in blocks.
+    """Labelled examples as unit vectors over their terms, in blocks.
 
     ``starts``, ``places`` and ``weights`` list, for block after block and
     inside it term after term, the examples that hold the term; ``largest``
@@ -50,8 +49,8 @@ class ToxicityModel:
     """
 
     terms: dict[str, int]
-    heads: frozenset[str]
     rarity: np.ndarray
+    unseen: float
     labels: np.ndarray
     ids: list
     starts: np.ndarray
@@ -61,16 +60,19 @@ class ToxicityModel:
     base_rate: float
 
     def vector(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """Kept terms of a text and their weights, as a unit vector."""
+        """Known terms of a text and their weights; unknown words lengthen the vector they are part of."""
         counts: dict[int, int] = {}
-        words = WORD.findall(text.decode("utf-8", "replace").lower())
-        for word, times in Counter([w for w in words if w[: BEGINNINGS[0]] in self.heads]).items():
+        unknown = []
+        for word, times in Counter(WORD.findall(text.decode("utf-8", "replace").lower())).items():
+            if word + "." not in self.terms:
+                unknown.append(times)
             for term in word_terms(word):
                 if (place := self.terms.get(term)) is not None:
                     counts[place] = counts.get(place, 0) + times
         found = np.array(sorted(counts), np.int64)
         weight = (1 + np.log([counts[t] for t in found])) * self.rarity[found] if counts else np.zeros(0)
-        return found, weight / (np.linalg.norm(weight) or 1)
+        others = (1 + np.log(unknown)) * self.unseen if unknown else np.zeros(0)
+        return found, weight / (np.sqrt(weight @ weight + others @ others) or 1)
 
     def neighbours(self, found: np.ndarray, weight: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The k nearest examples and their cosines; ties go to the example listed first."""
@@ -125,11 +127,12 @@ def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def association(toxic: F.Column, other: F.Column, all_toxic: int, all_other: int) -> F.Column:
-    """Log-likelihood ratio of a term's distribution over the two labels."""
-    total, share = toxic + other, all_toxic / max(1, all_toxic + all_other)
-    part = lambda seen, rate: F.when(seen > 0, seen * F.log(seen / (total * F.lit(rate)))).otherwise(0.0)
-    return 2 * (part(toxic, share) + part(other, 1 - share))
+def term_weights(toxic: np.ndarray, other: np.ndarray, all_toxic: int, all_other: int) -> np.ndarray:
+    """Inverse document frequency, times how clearly a term's share differs between the labels, 1 at least."""
+    total, seen = all_toxic + all_other, toxic + other
+    spread = seen / max(1, total) * (1 - seen / max(1, total)) * (1 / max(1, all_toxic) + 1 / max(1, all_other))
+    apart = np.abs(toxic / max(1, all_toxic) - other / max(1, all_other)) / np.sqrt(spread + 1e-9)
+    return (np.log((1 + total) / (1 + seen)) + 1) * np.maximum(1, apart)
 
 
 def fit_toxicity(
@@ -144,58 +147,54 @@ def fit_toxicity(
 
     ``label`` is 1 for toxic and 0 for other texts; rows with another or no
     label are left out. About ``max_examples`` labelled rows are used at most,
-    picked by a hash of their id, and ``MAX_TERMS`` terms, which bounds the
-    model that every task receives.
+    picked by a hash of their id, which bounds the model that every task
+    receives. Each of them and all their words are in the index.
     """
     known = examples_of(documents, labels.where(F.col(label).isin(0, 1)), id, text, label, max_examples)
     sizes = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
     toxic, other = sizes.get(1, 0), sizes.get(0, 0)
-    kept = (
+    counted = (
         known.select("label", "text")
         .mapInArrow(count_terms, "term string, toxic long, other long")
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-        .where(F.col("toxic") + F.col("other") >= MIN_EXAMPLES_OF_TERM)
-        .withColumn("association", association(F.col("toxic"), F.col("other"), toxic, other))
-        .where(F.col("association") >= MIN_ASSOCIATION)
-        .where(F.col("toxic") * F.lit(other) > F.col("other") * F.lit(toxic))
-        .orderBy(F.desc("association"), "term")
-        .limit(MAX_TERMS)
-        .collect()
+        .toArrow()
+        .sort_by("term")
     )
-    kept = [r for r in kept if r.association >= LEAST_OF_STRONGEST * kept[0].association]
-    terms = {r.term: i for i, r in enumerate(sorted(kept, key=lambda r: r.term))}
-    seen = {r.term: r.toxic + r.other for r in kept}
-    rarity = np.log((1 + toxic + other) / np.array([1 + seen[t] for t in terms], float)) + 1
-    heads = frozenset(t.rstrip(".")[: BEGINNINGS[0]] for t in terms)
-    empty = ToxicityModel(terms, heads, rarity, *[np.zeros(0)] * 6, toxic / max(1, toxic + other))
+    names = counted["term"].to_pylist()
+    forms = Counter(t[:BEGINNING] for t in names if t[-1] == "." and len(t) > BEGINNING + 1)
+    kept = np.array([t[-1] == "." or forms[t] >= LEAST_FORMS for t in names], bool)
+    terms = {names[place]: i for i, place in enumerate(np.flatnonzero(kept))}
+    rarity = term_weights(*(counted[c].to_numpy()[kept] for c in ("toxic", "other")), toxic, other)
+    unseen = float(np.log(1 + toxic + other) + 1)
+    empty = ToxicityModel(terms, rarity, unseen, *[np.zeros(0)] * 6, toxic / max(1, toxic + other))
+    shared = documents.sparkSession.sparkContext.broadcast(empty)
 
     def vectors(texts: list[bytes]):
-        made = [empty.vector(t) for t in texts]
-        return [v[0].tolist() for v in made], [v[1].tolist() for v in made]
+        made = [shared.value.vector(t) for t in texts]
+        return [v[0] for v in made], [v[1] for v in made], [int(t[np.argmax(w)]) if len(t) else -1 for t, w in made]
 
-    rows = map_texts(known, "text", lambda: vectors, "terms array<int>, weights array<double>")
-    rows = rows.where(F.size("terms") > 0).collect()
-    rows.sort(key=lambda r: (r.terms[int(np.argmax(r.weights))], r.label, str(r.id)))
-    return indexed(empty, rows)
+    rows = map_texts(known, "text", lambda: vectors, "terms array<int>, weights array<float>, strongest int")
+    return indexed(empty, rows.toArrow().sort_by([(c, "ascending") for c in ("strongest", "label", "id")]))
 
 
-def indexed(model: ToxicityModel, rows: list) -> ToxicityModel:
+def indexed(model: ToxicityModel, rows: pa.Table) -> ToxicityModel:
     """The model with these examples, ordered by block and term, and each block's largest weights."""
     terms, blocks = len(model.terms), -(-len(rows) // BLOCK)
-    example = np.repeat(np.arange(len(rows)), [len(r.terms) for r in rows]).astype(np.int64)
-    term = np.array([t for r in rows for t in r.terms], np.int64)
-    weight = np.array([w for r in rows for w in r.weights], float)
+    held = rows["terms"].combine_chunks()
+    example = np.repeat(np.arange(len(rows)), pc.list_value_length(held).to_numpy(zero_copy_only=False))
+    term = held.flatten().to_numpy().astype(np.int64)
+    weight = rows["weights"].combine_chunks().flatten().to_numpy()
     cell = example // BLOCK * terms + term
     order = np.argsort(cell, kind="stable")
-    largest = np.zeros((terms, blocks))
+    largest = np.zeros((terms, blocks), np.float32)
     np.maximum.at(largest, (term, example // BLOCK), weight)
     return replace(
         model,
-        labels=np.array([r.label for r in rows], float),
-        ids=[r.id for r in rows],
+        labels=rows["label"].to_numpy().astype(float),
+        ids=rows["id"].to_pylist(),
         starts=np.searchsorted(cell[order], np.arange(blocks * terms + 1)),
-        places=(example % BLOCK)[order],
+        places=(example % BLOCK)[order].astype(np.int32),
         weights=weight[order],
         largest=largest,
     )
@@ -207,7 +206,7 @@ def score_toxicity(
     """Score every text from 0 to 1 and mark those that reach the threshold.
 
     Returns the id, ``score``, ``predicted`` (1 or 0) and ``evidence``, the
-    nearest labelled examples. A text without a telling term, a null or empty
+    nearest labelled examples. A text without a known term, a null or empty
     one too, gets the base rate of the examples and no evidence.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)

@@ -74,6 +74,19 @@ def test_nearest_examples_equal_a_full_search(spark):
     assert {r.score for r in toxicity.score_toxicity(new, empty).collect()} == {0.0}
 
 
+def test_clean_words_that_begin_like_toxic_ones_stay_clean(spark):
+    # Invented examples: insults among ordinary words, and the ordinary words alone.
+    rng = np.random.default_rng(3)
+    plain = [f"{a}{b}" for a in ("ba", "ce", "di", "fo", "gu") for b in ("lan", "mer", "nis", "pot")]
+    texts = [" ".join([*rng.choice(plain, 8), *(["trash", "moron"] if i % 4 == 0 else [])]) for i in range(400)]
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(table(spark, texts), labels)
+    assert len(model.labels) == 400 and all(w + "." in model.terms for w in plain)
+    new = ["The train leaves at nine.", "The committee met again and will publish more details.", "You moron, what trash."]
+    scored = toxicity.score_toxicity(table(spark, new), model).orderBy("doc_id").collect()
+    assert [r.predicted for r in scored] == [0, 0, 1]
+
+
 @pytest.mark.parametrize("keep", ["smallest", "largest"])
 def test_exact_duplicates_equal_grouping(spark, keep):
     texts = [*TEXTS, *["copy"] * 700, "Copy", *TEXTS]
