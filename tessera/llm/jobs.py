@@ -12,7 +12,20 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, cross_entropy, exact_dedup, language, line_dedup, packing, quality, simhash, toxicity
+from tessera.llm import (
+    bpe,
+    cross_entropy,
+    exact_dedup,
+    language,
+    line_dedup,
+    neighbours,
+    packing,
+    periodic,
+    quality,
+    search,
+    simhash,
+    toxicity,
+)
 from tessera.llm.batches import documents_table
 
 
@@ -98,3 +111,35 @@ def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose three-word SimHashes link at three bits or fewer."""
     return simhash.simhash_components(documents_table(spark, data_dir), shingle_words=3, max_distance=3)
+
+
+def document_runs(documents: DataFrame) -> DataFrame:
+    """Periodic runs of every document: their number, the longest one, and digests of all runs and of the collapsed text."""
+    found = periodic.periodic_runs(documents).withColumn(
+        "longest",
+        F.array_max(F.transform("runs", lambda r: F.struct(r.length, (-r.start).alias("before"), (-r.period).alias("finer")))),
+    )
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    period = -F.col("longest.finer")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.before")).alias("start"),
+        "longest.length",
+        period.alias("period"),
+        F.expr("1000 * longest.length div -longest.finer").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    rows = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return neighbours.nearest_neighbours(rows, rows.where(F.col("vec_id") % 100 == 0))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return search.search_documents(documents_table(spark, data_dir), items)
