@@ -1,146 +1,153 @@
 """Cross-entropy difference between a target and a background language model.
 
-Both are word bigram models of the same form over one vocabulary. A text that
-the target model predicts better than the background model, word for word,
-resembles the target texts.
+Both models have the same form and share one vocabulary, all words of the corpus.
+A word's loss mixes, on the logarithmic scale, how rare the word is and how rarely
+it follows the word before it. A text that the target model predicts better than
+the background model, word for word, resembles the target texts.
+
+Every word and every pair counts, however rare. Texts are dealt into slices; each
+slice counts its own words and pairs, and learns the totals of only those that
+other slices hold too.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.batches import examples_of, map_texts, text_bytes
-from tessera.runtime import cut_lineage
+from tessera.llm.batches import text_bytes
 
-LEAST_WORD_SHARE = 2e-6
-LEAST_PAIR_SHARE = 1e-6
-MAX_EXAMPLES = 20_000
+SLICE_TEXT = 8 << 20
+ROWS_AT_ONCE = 1 << 20
 PAIR_WEIGHT = 0.7
-UNKNOWN = 0
+ANY_WORD = np.uint64(0)
+COUNTS = np.dtype([("feature", "<u8"), ("background", "<f4"), ("target", "<f4")])
 
 
-@dataclass(frozen=True)
-class LossDifference:
-    """Per-word losses of both models.
+class SliceCounts:
+    """Words and word pairs of a slice of texts, as 64-bit features with their counts.
 
-    ``words`` numbers the vocabulary from 1. ``single`` has the losses (target,
-    background) of each word alone; ``pairs`` lists the modelled word pairs in
-    order, and ``paired`` their losses.
+    ``word`` and ``pair`` give the place of each word's and each pair's feature
+    in ``features``, ``source`` and ``paired`` the text they stand in.
     """
 
-    words: dict[bytes, int]
-    single: np.ndarray
-    pairs: np.ndarray
-    paired: np.ndarray
-
-    def losses(self, text: bytes) -> tuple[int, float, float]:
-        """Number of words, and their mean loss in nats under each model."""
-        numbers = word_numbers(text, self.words)
-        if not len(numbers):
-            return 0, 0.0, 0.0
-        loss = self.single[:, numbers].copy()
-        if len(numbers) > 1 and len(self.pairs):
-            pair = numbers[:-1] * (len(self.words) + 1) + numbers[1:]
-            place = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-            known = self.pairs[place] == pair
-            loss[:, 1:][:, known] = self.paired[:, place[known]]
-        target, background = loss.mean(axis=1)
-        return len(numbers), float(target), float(background)
-
-
-def word_numbers(text: bytes, words: dict[bytes, int]) -> np.ndarray:
-    split = text.lower().split()
-    return np.fromiter((words.get(w, UNKNOWN) for w in split), np.int64, len(split))
-
+    def __init__(self, rows: pa.Table):
+        split = [text.lower().split() for text in rows["text"].to_pylist()]
+        sizes = np.array([len(words) for words in split], np.int64)
+        hashes = {word: xxhash.xxh64_intdigest(word) for word in {w for words in split for w in words}}
+        words = np.fromiter((hashes[w] for words in split for w in words), np.uint64, sizes.sum())
+        self.sizes, self.source = sizes, np.repeat(np.arange(len(sizes)), sizes)
+        inside = self.source[1:] == self.source[:-1]
+        self.paired, self.second = self.source[1:][inside], np.flatnonzero(inside) + 1
+        mixed = words[self.second - 1] * np.uint64(0x9E3779B97F4A7C15)
+        pairs = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9) + words[self.second]
+        every = np.concatenate([words, pairs, np.full(len(words), ANY_WORD)])
+        self.features, place, counts = np.unique(every, return_inverse=True, return_counts=True)
+        self.word, self.pair = place[: len(words)], place[len(words) : len(words) + len(pairs)]
+        wanted = np.array(rows["target"].to_pylist(), float)
+        texts = np.concatenate([self.source, self.paired, self.source])
+        self.counts = np.stack([np.bincount(place, wanted[texts], len(counts)), counts]) if len(every) else np.zeros((2, 0))
+
+    def learn(self, totals: np.ndarray) -> None:
+        """Take over the counts of features that other slices hold too."""
+        here = np.searchsorted(self.features, totals["feature"])
+        self.counts[:, here] = totals["target"], totals["background"]
+
+    def losses(self) -> np.ndarray:
+        """Mean loss of each text under the target and the background model; 0 without words."""
+        if not len(self.features):
+            return np.zeros((2, len(self.sizes)))
+        any_word = self.counts[:, [np.searchsorted(self.features, ANY_WORD)]]
+        alone = np.log(any_word + 1) - np.log(self.counts + 0.5)
+        single = alone[:, self.word]
+        following = np.log(self.counts[:, self.word[self.second - 1]] + 1) - np.log(self.counts[:, self.pair] + 0.5)
+        single[:, self.second] += PAIR_WEIGHT * (following - single[:, self.second])
+        return np.stack([np.bincount(self.source, s, len(self.sizes)) for s in single]) / np.maximum(1, self.sizes)
+
+
+def slice_counts(rows: pa.Table) -> pa.Table:
+    held = SliceCounts(rows)
+    target, background = held.counts.astype(np.int64)
+    number = pa.array(np.full(len(target), rows["slice"][0].as_py(), np.int32))
+    return pa.table({"feature": held.features.view(np.int64), "slice": number, "background": background, "target": target})
+
+
+def shared_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Totals of the features that several slices hold, packed for each of these slices.
+
+    Rows come ordered by feature. The last feature read so far waits for the
+    rows that follow.
+    """
+    waiting: list[pa.RecordBatch] = []
+
+    def pack(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        feature, number, *counts = (rows[c].to_numpy() for c in ("feature", "slice", "background", "target"))
+        first = np.flatnonzero(np.append(True, feature[1:] != feature[:-1]))
+        times = np.diff(np.append(first, len(feature)))
+        totals = np.empty(len(feature), COUNTS)
+        totals["feature"] = feature.view(np.uint64)
+        for name, count in zip(("background", "target"), counts):
+            totals[name] = np.repeat(np.add.reduceat(count, first), times)
+        several = np.repeat(times > 1, times)
+        order = np.argsort(number[several], kind="stable")
+        totals, number = totals[several][order], number[several][order]
+        starts = np.flatnonzero(np.append(True, number[1:] != number[:-1])) if len(number) else []
+        packed = [part.tobytes() for part in np.split(totals, starts[1:])] if len(number) else []
+        yield pa.RecordBatch.from_arrays([pa.array(number[starts], pa.int32()) if packed else pa.array([], pa.int32()), pa.array(packed, pa.binary())], ["slice", "totals"])
 
-def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        counts: Counter[bytes] = Counter()
-        for text in batch.column("text"):
-            counts.update(text.as_py().lower().split())
-        yield pa.RecordBatch.from_pydict({"word": pa.array(counts.keys(), pa.binary()), "times": pa.array(counts.values(), pa.int64())})
-
-
-def pair_counts(texts: DataFrame, words: dict[bytes, int], name: str) -> DataFrame:
-    """Counts over all texts of single words (``pair`` = -1 - word) and of word pairs."""
-    shared = texts.sparkSession.sparkContext.broadcast(words)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [np.zeros(0, np.int64)]
-            for text in batch.column("text"):
-                numbers = word_numbers(text.as_py(), shared.value)
-                found += [-1 - numbers, numbers[:-1] * (len(shared.value) + 1) + numbers[1:]]
-            pair, times = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.RecordBatch.from_pydict({"pair": pair, "times": times})
-
-    return texts.select("text").mapInArrow(count, "pair long, times long").groupBy("pair").agg(F.sum("times").alias(name))
-
-
-def fit_loss_difference(
-    documents: DataFrame,
-    labels: DataFrame,
-    id: str = "doc_id",
-    text: str = "text",
-    label: str = "quality",
-    max_examples: int = MAX_EXAMPLES,
-) -> LossDifference:
-    """Count words and word pairs for both models.
-
-    The background model covers every document, the target model about
-    ``max_examples`` labelled 1 at most. Both share one vocabulary: the words
-    that make up at least ``LEAST_WORD_SHARE`` of the target texts, all others
-    being one unknown word, and the word pairs that make up at least
-    ``LEAST_PAIR_SHARE`` of the corpus; other pairs fall back to the single
-    word. At most one over its share of either can exist, which bounds what
-    each task receives at every corpus size.
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= ROWS_AT_ONCE:
+            rows = pa.Table.from_batches(waiting)
+            feature = rows["feature"].to_numpy()
+            ready = int(np.searchsorted(feature, feature[-1]))
+            if ready:
+                yield from pack(rows.slice(0, ready))
+            waiting = rows.slice(ready).combine_chunks().to_batches()
+    if sum(map(len, waiting)):
+        yield from pack(pa.Table.from_batches(waiting))
+
+
+def loss_differences(
+    documents: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", label: str = "quality"
+) -> DataFrame:
+    """Score every text by both models; a difference below 0 resembles the target.
+
+    The background model counts all documents, the target model all those that
+    ``labels`` marks with 1. Words are split at ASCII white space, with A to Z
+    lower-cased. Returns the id, ``n_words``, the mean losses ``target_loss`` and
+    ``background_loss``, and their ``difference``. Texts without words, null
+    ones too, have losses of 0; without target texts only the background model
+    knows anything. Repeated rows are counted and scored each.
     """
-    corpus = documents.select(text_bytes(text).alias("text"))
-    targets = examples_of(documents, labels.where(F.col(label) == 1), id, text, label, max_examples)
-    seen = cut_lineage(
-        targets.mapInArrow(count_words, "word binary, times long").groupBy("word").agg(F.sum("times").alias("times"))
+    good = labels.where(F.col(label) == 1).select(F.col(id).alias("good")).distinct()
+    texts = documents.select(F.col(id).alias("id"), text_bytes(text).alias("text"))
+    slices = 1 + (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // SLICE_TEXT
+    dealt = texts.join(good, texts["id"] == good["good"], "left").select(
+        "id", "text", F.col("good").isNotNull().alias("target"), F.pmod(F.xxhash64("id", "text"), F.lit(slices)).cast("int").alias("slice")
     )
-    least = LEAST_WORD_SHARE * (seen.agg(F.sum("times")).first()[0] or 0)
-    words = {word: i + 1 for i, word in enumerate(sorted(bytes(r.word) for r in seen.where(F.col("times") >= least).collect()))}
-    counts = cut_lineage(
-        pair_counts(corpus, words, "background")
-        .join(pair_counts(targets, words, "target"), "pair", "left")
-        .na.fill(0, ["target"])
-        .where("pair < 0 OR background > 1")
+    counted = dealt.groupBy("slice").applyInArrow(slice_counts, "feature long, slice int, background long, target long")
+    ordered = counted.repartition("feature").sortWithinPartitions("feature")
+    totals = ordered.mapInArrow(shared_totals, "slice int, totals binary")
+    kind = dealt.schema["id"].dataType.simpleString()
+
+    def score(rows: pa.Table, known: pa.Table) -> pa.Table:
+        held = SliceCounts(rows)
+        for packed in known["totals"]:
+            held.learn(np.frombuffer(packed.as_buffer(), COUNTS))
+        target, background = held.losses()
+        columns = {"id": rows["id"], "n_words": held.sizes, "target_loss": target, "background_loss": background}
+        return pa.table(columns)
+
+    scored = dealt.groupBy("slice").cogroup(totals.groupBy("slice")).applyInArrow(
+        score, f"id {kind}, n_words long, target_loss double, background_loss double"
+    )
+    return scored.select(
+        F.col("id").alias(id), "n_words", "target_loss", "background_loss", (F.col("target_loss") - F.col("background_loss")).alias("difference")
     )
-    single = np.full((2, len(words) + 1), 0.5)
-    for row in counts.where("pair < 0").collect():
-        single[:, -1 - row.pair] += row.target, row.background
-    frequent = (F.col("pair") >= 0) & (F.col("background") >= LEAST_PAIR_SHARE * float(single[1].sum()))
-    kept = counts.where(frequent).select("pair", "target", "background").toArrow()
-    pairs, *seen = (kept.column(c).to_numpy() for c in ("pair", "target", "background"))
-    order = np.argsort(pairs)
-    pairs, seen = pairs[order], np.array(seen)[:, order]
-    alone = single / single.sum(axis=1, keepdims=True)
-    first, second = pairs // (len(words) + 1), pairs % (len(words) + 1)
-    paired = PAIR_WEIGHT * seen / single[:, first] + (1 - PAIR_WEIGHT) * alone[:, second]
-    return LossDifference(words, -np.log(alone), pairs, -np.log(paired))
-
-
-def score_loss_difference(
-    documents: DataFrame, model: LossDifference, id: str = "doc_id", text: str = "text"
-) -> DataFrame:
-    """Mean losses of every text and their difference; below 0 it resembles the target.
-
-    Returns the id, ``n_words``, ``target_loss``, ``background_loss`` and
-    ``difference``. Texts without words, null ones too, have losses of 0.
-    """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-
-    def make():
-        return lambda texts: zip(*(shared.value.losses(t) for t in texts))
-
-    scored = map_texts(documents.select(id, text), text, make, "n_words long, target_loss double, background_loss double")
-    return scored.withColumn("difference", F.col("target_loss") - F.col("background_loss"))

@@ -92,8 +92,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_loss_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much better a model of good documents predicts each document than one of all documents."""
     documents = documents_table(spark, data_dir)
-    model = cross_entropy.fit_loss_difference(documents, labels_table(spark, data_dir))
-    return cross_entropy.score_loss_difference(documents, model)
+    return cross_entropy.loss_differences(documents, labels_table(spark, data_dir))
 
 
 def pages_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,10 +21,10 @@ def host_of(url: F.Column) -> F.Column:
 
 def visible_lines(html: F.Column) -> F.Column:
     """Text of a page with each block element on lines of its own."""
-    text = F.regexp_replace(html, r"(?is)<(?:!--.*?-->|(script|style)\b.*?</\1\s*>)", " ")
+    text = F.regexp_replace(html, r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)\b.*?(?:</\1\s*>|\z))", " ")
     text = F.replace(F.replace(text, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
-    text = F.regexp_replace(text, rf"(?i)</?+(?:{BLOCK_TAGS})\b[^>]*+>", "\n")
-    text = F.regexp_replace(text, r"<[^>]*+>", "")
+    text = F.regexp_replace(text, rf"(?i)</?+(?:{BLOCK_TAGS})\b[^<>]*+>", "\n")
+    text = F.regexp_replace(text, r"<[^<>]*+>", "")
     for entity, letter in ENTITIES.items():
         text = F.replace(text, F.lit(entity), F.lit(letter))
     return text
@@ -41,7 +41,7 @@ def drop_site_boilerplate(
     id: str = "page_id",
     host: str = "host",
     text: str = "text",
-    most_share: float = 0.2,
+    most_share: float = 0.05,
     least_pages: int = 3,
 ) -> DataFrame:
     """Drop the lines that stand on over ``most_share`` of their host's pages.
@@ -67,7 +67,7 @@ def drop_site_boilerplate(
         .agg(F.collect_list("line").alias("boilerplate"))
     )
     known = F.coalesce("boilerplate", F.array().cast("array<bigint>"))
-    kept = F.filter("lines", lambda line: ~F.array_contains(known, F.xxhash64(line)))
+    repeated = F.array_intersect(F.transform("lines", lambda line: F.xxhash64(line)), known)
     # At most MOST_LARGE_SITES sites have this many pages, which bounds the broadcast.
     part_pages = max(PART_PAGES, pages.count() // MOST_LARGE_SITES)
     large = totals.where(F.col("all_pages") > part_pages).select(
@@ -78,7 +78,9 @@ def drop_site_boilerplate(
     copied = boilerplate.join(F.broadcast(large), "site", "left").select(
         "site", "boilerplate", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part")
     )
-    cleaned = dealt.join(copied, ["site", "part"], "left").select("id", "host", "lines", kept.alias("kept"))
+    found = dealt.join(copied, ["site", "part"], "left").select("id", "host", "lines", repeated.alias("repeated"))
+    kept = F.filter("lines", lambda line: ~F.array_contains("repeated", F.xxhash64(line)))
+    cleaned = found.select("id", "host", "lines", kept.alias("kept"))
     return cleaned.select(
         F.col("id").alias(id),
         F.col("host").alias(host),

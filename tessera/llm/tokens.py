@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Letters, digits and punctuation of Latin text, which all Unicode versions class alike.
+LONG_SPACE = re.compile(r"\s{500}")
 OTHER_SCRIPTS = re.compile("[^\x00-ɏ‐-‧‰-⁞€]")
 
 
@@ -26,7 +27,8 @@ class ByteTokens:
     """Encoder for one vocabulary.
 
     Latin texts take a faster encoder over the same merge ranks; the tokenizers
-    library encodes every other text, and any that holds a special token.
+    library encodes every other text, and any that holds a special token or a
+    long run of white space, on which the faster one would take very long.
     """
 
     def __init__(self, vocabulary: str):
@@ -45,7 +47,8 @@ class ByteTokens:
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text, without added special tokens."""
-        if (text.isascii() or not OTHER_SCRIPTS.search(text)) and not any(s in text for s in self.special):
+        latin = text.isascii() or not OTHER_SCRIPTS.search(text)
+        if latin and not LONG_SPACE.search(text) and not any(s in text for s in self.special):
             return np.array(self.fast.encode_ordinary(text), self.type)
         return np.array(self.exact.encode(text, add_special_tokens=False).ids, self.type)
 

@@ -1,12 +1,12 @@
 """Toxicity scores from the nearest labelled examples by TF-IDF cosine.
 
-Terms are all words of the examples, and word beginnings that several words
-share, so that inflected forms of a word meet. Rare terms weigh more, and so do
-terms that differ between the labels; clean words count in every cosine too.
-All examples stand in an inverted index cut into blocks of examples. For each
-term and block the index knows the largest weight, which bounds every cosine
-in the block: blocks that can't hold a nearest example are never opened, and
-the neighbours found are exact.
+Terms are words cut to four letters, so that inflected forms of a word meet, and
+rare terms weigh more. Similar examples stand together in small blocks of an
+inverted index. For each term and block the index knows the largest weight, which
+bounds every cosine in the block: blocks that can't hold a nearest example are
+never opened, and the neighbours found are exact. The few terms that many examples
+hold are summed up for all examples at once, which makes the bounds tighter. The votes of the neighbours are
+calibrated on the examples themselves, each scored without its own vote.
 """
 
 from __future__ import annotations
@@ -24,28 +24,31 @@ from pyspark.sql import functions as F
 
 from tessera.llm.batches import examples_of, map_texts, slices
 
-WORD = re.compile(r"[^\W\d_]+")
-BEGINNING = 5
-LEAST_FORMS = 3
-MAX_EXAMPLES = 20_000
-BLOCK = 8192
-NEIGHBOURS = 15
+WORD_BEGINNING = re.compile(r"([^\W\d_]{1,4})[^\W\d_]*")
+MAX_EXAMPLES = 6_000
+BLOCK = 64
+FIRST_BLOCKS = 8
+COMMON_SHARE = 1 / 64
+NEIGHBOURS = 25
 PRIOR_VOTES = 1.0
+ROUNDING = 2e-6
 EVIDENCE = 3
 
 
-def word_terms(word: str) -> list[str]:
-    """The word itself, closed by a full stop, and its beginning."""
-    return [word + ".", word[:BEGINNING]] if len(word) > BEGINNING else [word + "."]
+def term_counts(text: bytes) -> Counter[str]:
+    return Counter(WORD_BEGINNING.findall(text.decode("utf-8", "replace").lower()))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """Labelled examples as unit vectors over their terms, in blocks.
 
+    Terms are numbered from the most common one on. ``common`` has the weights
+    of those that over ``COMMON_SHARE`` of the examples hold; for the others,
     ``starts``, ``places`` and ``weights`` list, for block after block and
     inside it term after term, the examples that hold the term; ``largest``
-    has the highest weight of each term in each block.
+    has the highest weight of each term in each block. ``votes`` and ``rates``
+    map a share of toxic votes to the rate of toxic texts at that share.
     """
 
     terms: dict[str, int]
@@ -53,86 +56,98 @@ class ToxicityModel:
     unseen: float
     labels: np.ndarray
     ids: list
+    common: np.ndarray
     starts: np.ndarray
     places: np.ndarray
     weights: np.ndarray
     largest: np.ndarray
     base_rate: float
+    votes: np.ndarray
+    rates: np.ndarray
 
     def vector(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """Known terms of a text and their weights; unknown words lengthen the vector they are part of."""
-        counts: dict[int, int] = {}
-        unknown = []
-        for word, times in Counter(WORD.findall(text.decode("utf-8", "replace").lower())).items():
-            if word + "." not in self.terms:
-                unknown.append(times)
-            for term in word_terms(word):
-                if (place := self.terms.get(term)) is not None:
-                    counts[place] = counts.get(place, 0) + times
+        """Known terms of a text and their weights; unknown terms lengthen the vector they are part of."""
+        held = term_counts(text)
+        counts = {self.terms[term]: times for term, times in held.items() if term in self.terms}
+        unknown = 1 + np.log([times for term, times in held.items() if term not in self.terms])
         found = np.array(sorted(counts), np.int64)
-        weight = (1 + np.log([counts[t] for t in found])) * self.rarity[found] if counts else np.zeros(0)
-        others = (1 + np.log(unknown)) * self.unseen if unknown else np.zeros(0)
-        return found, weight / (np.sqrt(weight @ weight + others @ others) or 1)
+        weight = (1 + np.log([counts[t] for t in found])) * self.rarity[found]
+        return found, weight / (np.sqrt(weight @ weight + self.unseen**2 * (unknown @ unknown)) or 1)
+
+    def rare_parts(self, blocks: np.ndarray, found: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """What the less common terms add to the cosines of the examples in some blocks, 0 elsewhere."""
+        cells = (blocks[:, None] * len(self.largest) + found).ravel()
+        start, size = self.starts[cells], self.starts[cells + 1] - self.starts[cells]
+        here = np.repeat(start - np.cumsum(size) + size, size)
+        here += np.arange(len(here), dtype=here.dtype)
+        shares = self.weights[here] * np.repeat(np.tile(weight, len(blocks)), size)
+        return np.bincount(self.places[here], shares, len(self.labels))
 
     def neighbours(self, found: np.ndarray, weight: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The k nearest examples and their cosines; ties go to the example listed first."""
-        bounds = weight @ self.largest[found]
-        places, cosines = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.lexsort((np.arange(len(bounds)), -bounds)):
-            full = len(places) >= k
-            if bounds[block] <= 1e-9 or full and bounds[block] < cosines[k - 1] - 1e-9:
-                break
-            size = min(BLOCK, len(self.labels) - block * BLOCK)
-            cosine = np.zeros(size)
-            for term, share in zip(found, weight):
-                here = slice(*self.starts[block * len(self.terms) + term :][:2])
-                cosine[self.places[here]] += share * self.weights[here]
-            hit = np.flatnonzero(cosine > 1e-9)
-            places = np.append(places, hit + block * BLOCK)
-            cosines = np.append(cosines, np.round(cosine[hit], 9))
-            order = np.lexsort((places, -cosines))[:k]
-            places, cosines = places[order], cosines[order]
-        return places, cosines
+        split = np.searchsorted(found, len(self.common))
+        cosine = (weight[:split].astype(np.float32) @ self.common[found[:split]]).astype(np.float64)
+        found, weight = found[split:] - len(self.common), weight[split:]
+        parts = np.maximum.reduceat(cosine, np.arange(0, len(cosine), BLOCK)) if len(cosine) else cosine
+        bounds = parts + weight @ self.largest[found] + ROUNDING
+        order = np.argsort(-bounds, kind="stable")
+        opened, least, start, size = np.zeros(len(parts), bool), ROUNDING, 0, FIRST_BLOCKS
+        while start < len(order) and bounds[order[start]] >= least:
+            blocks = order[start : start + size]
+            blocks = blocks[bounds[blocks] >= least]
+            opened[blocks] = True
+            cosine += self.rare_parts(blocks, found, weight)
+            start, size = start + size, 2 * size
+            full = np.where(np.repeat(opened, BLOCK)[: len(cosine)], cosine, 0)
+            if len(cosine) > k:
+                least = max(least, np.partition(full, -k)[-k])
+        near = np.flatnonzero(full >= least - ROUNDING) if opened.any() else np.zeros(0, np.int64)
+        cosine = np.round(cosine[near], 6)
+        best = np.argsort(-cosine, kind="stable")[:k]
+        best = best[cosine[best] > 0]
+        return near[best], cosine[best]
+
+    def toxic_votes(self, places: np.ndarray, cosines: np.ndarray) -> float:
+        """Share of toxic votes. Near examples count more, and a vote at the base rate is added."""
+        votes = cosines / (1.1 - np.minimum(cosines, 1))
+        return float((votes @ self.labels[places] + PRIOR_VOTES * self.base_rate) / (votes.sum() + PRIOR_VOTES))
 
-    def score(self, text: bytes) -> tuple[float, list[dict]]:
-        """Share of toxic votes, and the nearest examples that cast them.
+    def own_votes(self, text: bytes) -> float:
+        """Toxic votes for an example from all others: the nearest, which is the example itself, has none."""
+        places, cosines = self.neighbours(*self.vector(text), NEIGHBOURS + 1)
+        return self.toxic_votes(places[1:], cosines[1:])
 
-        Near examples count more. A few votes at the base rate are added, so
-        that a text with few or distant neighbours stays close to that rate.
-        """
-        found, weight = self.vector(text)
-        if not len(found):
+    def score(self, text: bytes) -> tuple[float, list[dict]]:
+        """Calibrated share of toxic votes, and the nearest examples that cast them."""
+        places, cosines = self.neighbours(*self.vector(text), NEIGHBOURS)
+        if not len(places):
             return self.base_rate, []
-        places, cosines = self.neighbours(found, weight, NEIGHBOURS)
-        votes = cosines / (1.1 - np.minimum(cosines, 1))
-        toxic = votes @ self.labels[places] + PRIOR_VOTES * self.base_rate
+        level = np.searchsorted(self.votes, self.toxic_votes(places, cosines), side="right") - 1
         evidence = [
             {"id": str(self.ids[p]), "cosine": float(c), "toxic": int(self.labels[p])}
             for p, c in zip(places[:EVIDENCE], cosines)
         ]
-        return float(toxic / (votes.sum() + PRIOR_VOTES)), evidence
+        return float(self.rates[max(0, level)]), evidence
 
 
 def count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each term of a slice, the number of toxic and of other examples that hold it."""
+    """For each term of a slice, the number of examples that hold it."""
     for batch in batches:
         for part in slices(batch, "text"):
-            held: tuple[Counter, Counter] = (Counter(), Counter())
-            for label, text in zip(part.column("label").to_pylist(), part.column("text").to_pylist()):
-                words = set(WORD.findall(text.decode("utf-8", "replace").lower()))
-                held[label].update({term for word in words for term in word_terms(word)})
-            terms = list(held[0].keys() | held[1].keys())
-            yield pa.RecordBatch.from_pydict(
-                {"term": terms, "toxic": [held[1][t] for t in terms], "other": [held[0][t] for t in terms]}
-            )
+            held = Counter(term for text in part.column("text").to_pylist() for term in term_counts(text))
+            yield pa.RecordBatch.from_pydict({"term": list(held), "examples": list(held.values())})
 
 
-def term_weights(toxic: np.ndarray, other: np.ndarray, all_toxic: int, all_other: int) -> np.ndarray:
-    """Inverse document frequency, times how clearly a term's share differs between the labels, 1 at least."""
-    total, seen = all_toxic + all_other, toxic + other
-    spread = seen / max(1, total) * (1 - seen / max(1, total)) * (1 / max(1, all_toxic) + 1 / max(1, all_other))
-    apart = np.abs(toxic / max(1, all_toxic) - other / max(1, all_other)) / np.sqrt(spread + 1e-9)
-    return (np.log((1 + total) / (1 + seen)) + 1) * np.maximum(1, apart)
+def rising_rates(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rate of label 1 as a rising step function of the votes: where each step begins, and its rate."""
+    steps: list[list[float]] = []
+    for vote, label in sorted(zip(votes, labels)):
+        steps.append([vote, label, 1])
+        while len(steps) > 1 and steps[-2][1] * steps[-1][2] >= steps[-1][1] * steps[-2][2]:
+            _, toxic, size = steps.pop()
+            steps[-1][1] += toxic
+            steps[-1][2] += size
+    return np.array([s[0] for s in steps]), np.array([s[1] / s[2] for s in steps])
 
 
 def fit_toxicity(
@@ -148,26 +163,18 @@ def fit_toxicity(
     ``label`` is 1 for toxic and 0 for other texts; rows with another or no
     label are left out. About ``max_examples`` labelled rows are used at most,
     picked by a hash of their id, which bounds the model that every task
-    receives. Each of them and all their words are in the index.
+    receives. Each of them and all their terms are in the index.
     """
     known = examples_of(documents, labels.where(F.col(label).isin(0, 1)), id, text, label, max_examples)
     sizes = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
-    toxic, other = sizes.get(1, 0), sizes.get(0, 0)
+    toxic, total = sizes.get(1, 0), sum(sizes.values())
     counted = (
-        known.select("label", "text")
-        .mapInArrow(count_terms, "term string, toxic long, other long")
-        .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-        .toArrow()
-        .sort_by("term")
+        known.select("text").mapInArrow(count_terms, "term string, examples long").groupBy("term").agg(F.sum("examples").alias("examples"))
     )
-    names = counted["term"].to_pylist()
-    forms = Counter(t[:BEGINNING] for t in names if t[-1] == "." and len(t) > BEGINNING + 1)
-    kept = np.array([t[-1] == "." or forms[t] >= LEAST_FORMS for t in names], bool)
-    terms = {names[place]: i for i, place in enumerate(np.flatnonzero(kept))}
-    rarity = term_weights(*(counted[c].to_numpy()[kept] for c in ("toxic", "other")), toxic, other)
-    unseen = float(np.log(1 + toxic + other) + 1)
-    empty = ToxicityModel(terms, rarity, unseen, *[np.zeros(0)] * 6, toxic / max(1, toxic + other))
+    counted = counted.toArrow().sort_by([("examples", "descending"), ("term", "ascending")])
+    terms = {term: i for i, term in enumerate(counted["term"].to_pylist())}
+    rarity = np.log((1 + total) / (1 + counted["examples"].to_numpy())) + 1
+    empty = ToxicityModel(terms, rarity, float(np.log(1 + total) + 1), *[np.zeros(0)] * 7, toxic / max(1, total), *[np.zeros(0)] * 2)
     shared = documents.sparkSession.sparkContext.broadcast(empty)
 
     def vectors(texts: list[bytes]):
@@ -175,16 +182,28 @@ def fit_toxicity(
         return [v[0] for v in made], [v[1] for v in made], [int(t[np.argmax(w)]) if len(t) else -1 for t, w in made]
 
     rows = map_texts(known, "text", lambda: vectors, "terms array<int>, weights array<float>, strongest int")
-    return indexed(empty, rows.toArrow().sort_by([(c, "ascending") for c in ("strongest", "label", "id")]))
+    model = indexed(empty, rows.toArrow().sort_by([(c, "ascending") for c in ("strongest", "label", "id")]))
+    if not total:
+        return model
+    shared_index = documents.sparkSession.sparkContext.broadcast(model)
+    scored = map_texts(known, "text", lambda: lambda texts: [[shared_index.value.own_votes(t) for t in texts]], "votes double")
+    scored = scored.select("votes", "label").toArrow()
+    votes, rates = rising_rates(scored["votes"].to_numpy(), scored["label"].to_numpy())
+    return replace(model, votes=votes, rates=rates)
 
 
 def indexed(model: ToxicityModel, rows: pa.Table) -> ToxicityModel:
     """The model with these examples, ordered by block and term, and each block's largest weights."""
-    terms, blocks = len(model.terms), -(-len(rows) // BLOCK)
+    common = int(np.sum(model.rarity < np.log(1 / COMMON_SHARE) + 1))
+    terms, blocks = len(model.terms) - common, -(-len(rows) // BLOCK)
     held = rows["terms"].combine_chunks()
     example = np.repeat(np.arange(len(rows)), pc.list_value_length(held).to_numpy(zero_copy_only=False))
     term = held.flatten().to_numpy().astype(np.int64)
     weight = rows["weights"].combine_chunks().flatten().to_numpy()
+    dense = np.zeros((common, len(rows)), np.float32)
+    often = term < common
+    dense[term[often], example[often]] = weight[often]
+    example, term, weight = example[~often], term[~often] - common, weight[~often]
     cell = example // BLOCK * terms + term
     order = np.argsort(cell, kind="stable")
     largest = np.zeros((terms, blocks), np.float32)
@@ -193,8 +212,9 @@ def indexed(model: ToxicityModel, rows: pa.Table) -> ToxicityModel:
         model,
         labels=rows["label"].to_numpy().astype(float),
         ids=rows["id"].to_pylist(),
-        starts=np.searchsorted(cell[order], np.arange(blocks * terms + 1)),
-        places=(example % BLOCK)[order].astype(np.int32),
+        common=dense,
+        starts=np.searchsorted(cell[order], np.arange(blocks * terms + 1)).astype(np.int32),
+        places=example[order].astype(np.int32),
         weights=weight[order],
         largest=largest,
     )

@@ -1,14 +1,20 @@
 """Each operator on small invented texts, with missing, empty, repeated and clashing values."""
 
+import gzip
 import hashlib
+import math
 import os
+import re
+import time
 import zlib
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tessera.llm import cross_entropy, exact_dedup, language, line_dedup, packing, quality, toxicity, warc
@@ -43,30 +49,36 @@ def test_language_of_unseen_texts(spark):
     assert {r.lang_pred for r in language.identify_language(table(spark), nothing).collect()} == {"und"}
 
 
-def test_nearest_examples_equal_a_full_search(spark):
+def plain_cosines(texts, new):
+    """TF-IDF cosines of a new text with all others, from the texts alone."""
+    cut = [Counter(w[:4] for w in re.findall("[a-z]+", t.lower())) for t in [*texts, new]]
+    holding = Counter(term for held in cut[:-1] for term in held)
+    rarity = lambda term: math.log((1 + len(texts)) / (1 + holding[term])) + 1
+    vectors = [{term: (1 + math.log(n)) * rarity(term) for term, n in held.items()} for held in cut]
+    length = lambda v: math.sqrt(sum(x * x for x in v.values())) or 1
+    last = vectors[-1]
+    return [sum(x * last.get(t, 0) for t, x in v.items()) / length(v) / length(last) for v in vectors[:-1]]
+
+
+def test_nearest_examples_equal_a_full_search(spark, monkeypatch):
     # Invented labels: some made-up rude words mark a text as toxic.
     rng = np.random.default_rng(2)
-    rude, plain = ["grobbel", "snurk", "flabber"], [f"word{chr(97 + i)}" * 2 for i in range(20)]
-    texts, labels = [], []
-    for i in range(600):
-        toxic = i % 4 == 0
-        words = [*rng.choice(plain, 12), *(rng.choice(rude, 2) if toxic else [])]
-        texts.append(" ".join(words))
-        labels.append((i, int(toxic)))
-    known = spark.createDataFrame([*labels, (9999, 1), (3, None)], "doc_id long, toxic int")
+    rude, plain = ["grobbel", "snurk", "flabber"], [f"{a}{b}ing" for a in "bdfgk" for b in ("ala", "ore", "imu", "esi")]
+    texts = [" ".join([*rng.choice(plain[i % 4 :: 4], 9), *(rng.choice(rude, 3) if i % 5 == 0 else [])]) for i in range(600)]  # every word in 2 to 20% of the texts
+    known = spark.createDataFrame([*((i, int(i % 5 == 0)) for i in range(600)), (9999, 1), (3, None)], "doc_id long, toxic int")
+    monkeypatch.setattr(toxicity, "FIRST_BLOCKS", 1)
+    monkeypatch.setattr(toxicity, "COMMON_SHARE", 0.13)
     model = toxicity.fit_toxicity(table(spark, texts), known)
-    for text in (b"a GROBBEL, and snurks", b"flabber grobbel snurk snurk"):
-        found, weight = model.vector(text)
-        places, cosines = model.neighbours(found, weight, 15)
-        full = np.zeros(len(model.labels))
-        blocks = len(model.largest[0])
-        for block in range(blocks):
-            for term, share in zip(found, weight):
-                here = slice(*model.starts[block * len(model.terms) + term :][:2])
-                np.add.at(full, model.places[here] + block * toxicity.BLOCK, share * model.weights[here])
-        assert np.allclose(np.sort(full)[::-1][:15], cosines)
-        assert np.allclose(full[places], cosines)
-    new = table(spark, ["nice worda", "you grobbel snurk", None, ""])
+    opened = []
+    search = toxicity.ToxicityModel.rare_parts
+    monkeypatch.setattr(toxicity.ToxicityModel, "rare_parts", lambda m, blocks, *v: opened.append(len(blocks)) or search(m, blocks, *v))
+    for text in ("a GROBBEL, and snurks", "flabber grobbel snurk snurk", f"{texts[7]} unseen", "balaing doreing"):
+        places, cosines = model.neighbours(*model.vector(text.encode()), 5)
+        expected = plain_cosines(texts, text)
+        assert np.allclose(sorted(expected)[::-1][:5], cosines, atol=1e-6)
+        assert np.allclose([expected[model.ids[p]] for p in places], cosines, atol=1e-6)
+    assert model.largest.shape[1] == 10 and sum(opened) < 40
+    new = table(spark, ["balaing and dore", "you grobbel snurk", None, ""])
     scored = toxicity.score_toxicity(new, model).orderBy("doc_id").collect()
     assert [r.predicted for r in scored] == [0, 1, 0, 0]
     assert all(0 <= r.score <= 1 for r in scored) and scored[1].evidence[0].toxic == 1
@@ -74,6 +86,11 @@ def test_nearest_examples_equal_a_full_search(spark):
     assert {r.score for r in toxicity.score_toxicity(new, empty).collect()} == {0.0}
 
 
+def test_scores_are_rates_of_toxic_texts():
+    votes, rates = toxicity.rising_rates(np.array([0.1, 0.2, 0.3, 0.4, 0.5, 0.5]), np.array([0, 1, 0, 0, 1, 1]))
+    assert votes.tolist() == [0.1, 0.2, 0.5] and rates.tolist() == [0, 1 / 3, 1]
+
+
 def test_clean_words_that_begin_like_toxic_ones_stay_clean(spark):
     # Invented examples: insults among ordinary words, and the ordinary words alone.
     rng = np.random.default_rng(3)
@@ -81,7 +98,7 @@ def test_clean_words_that_begin_like_toxic_ones_stay_clean(spark):
     texts = [" ".join([*rng.choice(plain, 8), *(["trash", "moron"] if i % 4 == 0 else [])]) for i in range(400)]
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "doc_id long, toxic int")
     model = toxicity.fit_toxicity(table(spark, texts), labels)
-    assert len(model.labels) == 400 and all(w + "." in model.terms for w in plain)
+    assert len(model.labels) == 400 and all(w[:4] in model.terms for w in plain)
     new = ["The train leaves at nine.", "The committee met again and will publish more details.", "You moron, what trash."]
     scored = toxicity.score_toxicity(table(spark, new), model).orderBy("doc_id").collect()
     assert [r.predicted for r in scored] == [0, 0, 1]
@@ -165,6 +182,13 @@ def test_encoders_equal_the_tokenizers_library(text):
     assert letters.encode(text).tolist() == letters.exact.encode(text, add_special_tokens=False).ids
 
 
+@needs_tokenizers
+def test_a_million_spaces_are_encoded_quickly():
+    start = time.monotonic()
+    assert len(byte_tokens(vocabulary("byte_bpe_50k.json")).encode("a" + " " * 1_000_000 + "b"))
+    assert time.monotonic() - start < 10
+
+
 @needs_tokenizers
 def test_documents_survive_encoding(spark):
     tokenizer = Tokenizer.from_str(vocabulary("word_bpe_49k.json"))
@@ -174,16 +198,36 @@ def test_documents_survive_encoding(spark):
         assert r.decoded == tokenizer.decode(ids, skip_special_tokens=False)
 
 
-def test_loss_difference_prefers_target_texts(spark):
-    target, other = "the calm sea lies under the old moon", "buy cheap buy now buy more buy cheap"
-    documents = table(spark, [*[target] * 30, *[other] * 30, target, other, None, ""])
-    labels = spark.createDataFrame([(i, 1) for i in range(30)], "doc_id long, quality int")
-    model = cross_entropy.fit_loss_difference(documents, labels)
-    scored = {r.doc_id: r for r in cross_entropy.score_loss_difference(documents, model).collect()}
-    assert scored[60].difference < 0 < scored[61].difference
-    assert scored[62].n_words == scored[63].n_words == 0 and scored[62].difference == 0
-    empty = cross_entropy.fit_loss_difference(table(spark, []), labels)
-    assert len(cross_entropy.score_loss_difference(documents, empty).collect()) == 64
+def plain_losses(texts, wanted):
+    """Both mean losses of every text, from counts over all words and pairs."""
+    losses = []
+    for counted in ([t for i, t in enumerate(texts) if i in wanted], texts):
+        split = [t.lower().split() for t in counted]
+        words, pairs = Counter(w for s in split for w in s), Counter(p for s in split for p in zip(s, s[1:]))
+        of = lambda p: [
+            math.log(words.total() + 1) - math.log(words[w] + 0.5) if before is None
+            else 0.3 * (math.log(words.total() + 1) - math.log(words[w] + 0.5)) + 0.7 * (math.log(words[before] + 1) - math.log(pairs[before, w] + 0.5))
+            for before, w in zip([None, *p], p)
+        ]
+        losses.append([np.mean(of(t.lower().split()) or [0]) for t in texts])
+    return losses
+
+
+def test_losses_equal_counts_over_all_words(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    texts = [" ".join(rng.choice(["sea", "moon", "Buy", "cheap", "now", "old"], rng.integers(1, 12))) for _ in range(90)]
+    texts += ["once only", "once only", "rare é word", "", " "]
+    wanted = set(range(0, 60, 2))
+    labels = spark.createDataFrame([*((i, 1) for i in wanted), (4, 1), (1, 0), (3, None), (999, 1)], "doc_id long, quality int")
+    target, background = plain_losses(texts, wanted)
+    for size, rows in ((8 << 20, 1 << 20), (300, 40)):
+        monkeypatch.setattr(cross_entropy, "SLICE_TEXT", size)
+        monkeypatch.setattr(cross_entropy, "ROWS_AT_ONCE", rows)
+        got = cross_entropy.loss_differences(table(spark, [*texts, None]).repartition(4), labels).orderBy("doc_id").collect()
+        assert len(got) == len(texts) + 1 and [r.n_words for r in got[-4:]] == [3, 0, 0, 0]
+        assert np.allclose([r.target_loss for r in got[:-1]], target, atol=1e-6)
+        assert np.allclose([r.background_loss for r in got[:-1]], background, atol=1e-6)
+    assert cross_entropy.loss_differences(table(spark, []), labels).count() == 0
 
 
 def test_site_boilerplate_is_dropped_per_host(spark):
@@ -200,6 +244,35 @@ def test_a_large_site_is_cleaned_in_parts(spark):
     assert sorted((r.page_id, r.text, r.dropped_lines) for r in got) == [(i, f"own text {i}", 1) for i in range(900)]
 
 
+def test_lines_on_a_few_percent_of_a_large_site_go(spark):
+    rows = [(i, "a.example", f"own text {i}" + ("\nSee our offers" if i % 10 == 0 else "") + ("\nquoted twice" if i < 2 else "")) for i in range(1000)]
+    got = line_dedup.drop_site_boilerplate(spark.createDataFrame(rows, "page_id long, host string, text string")).collect()
+    assert sum(r.dropped_lines for r in got) == 100 and all("offers" not in r.text for r in got)
+    assert sum("quoted twice" in r.text for r in got) == 2
+
+
+def test_broken_and_very_long_texts_are_quick(spark):
+    broken = "<p>seen</p>" + "<script><!-- " * 100_000
+    pages = spark.createDataFrame([(1, "h", broken)], "page_id long, host string, html string")
+    start = time.monotonic()
+    assert warc.plain_text(broken.encode(), "text/html") == "seen"
+    assert warc.plain_text(b"<p>seen" + b"<p " * 300_000, "text/html").startswith("seen")
+    assert time.monotonic() - start < 2
+    assert pages.select(line_dedup.visible_lines(F.col("html"))).first()[0].strip() == "seen"
+    assert time.monotonic() - start < 10
+
+
+def test_encoded_captures_give_their_text(spark):
+    # A made-up capture: a compressed page sent in two chunks, with an empty header.
+    body = gzip.compress(b"<p>packed text</p>")
+    chunked = b"5\r\n" + body[:5] + b"\r\n" + f"{len(body) - 5:x};x=1\r\n".encode() + body[5:] + b"\r\n0\r\n\r\n"
+    head = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\nContent-Encoding: gzip\r\nX-Empty:\r\n\r\n"
+    frame = spark.createDataFrame([(1, "<urn:uuid:1>", "u", "d", "sha1:SOURCE", bytearray(head + chunked))], "page_id long, record_id string, target_uri string, date string, sent string, block binary")
+    got = {r.record_type: bytes(r.record) for r in warc.derive_records(frame, payload_digest="sent").collect()}
+    assert b"\r\n\r\npacked text\r\n" in got["conversion"]
+    assert b"source-payload-digest: sha1:SOURCE" in got["metadata"] and b"source-header-X-Empty: \r\n" in got["metadata"]
+
+
 def test_derived_records_refer_to_their_response(spark):
     # A made-up capture, a block without HTTP headers and a missing one.
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=latin-1\r\nETag: x1\r\n\r\n<p>caf\xe9 &amp; bar</p><script>no()</script><p>two"
