@@ -16,7 +16,7 @@ from tessera.llm.packing import pack_documents
 from tessera.llm.quality import apply_quality_rules, fit_quality
 from tessera.llm.simhash import simhash_components
 from tessera.llm.toxicity import fit_toxicity, score_toxicity
-from tessera.runtime import scratch_dir
+from tessera.runtime import cut_lineage, scratch_dir
 
 
 def whole_rows(docs: DataFrame) -> DataFrame:
@@ -24,37 +24,67 @@ def whole_rows(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct("*").alias("document"), "text")
 
 
-def only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is in ``ids``, null being an id like any other."""
-    named = ids.select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(named, docs["doc_id"].eqNullSafe(named["kept_id"]), "left_semi")
+def numbered_rows(docs: DataFrame) -> DataFrame:
+    """Each document with a ``key`` of its own, its id and a row number, stored.
+
+    Ids may repeat or be null, keys are never equal.
+    """
+    key = F.struct("doc_id", F.monotonically_increasing_id().alias("row")).alias("key")
+    return cut_lineage(docs.select(F.struct("*").alias("document"), key)).select("*", "document.text")
+
+
+def only(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents of the rows whose key is in ``keys``."""
+    return rows.join(keys.select("key.row"), F.col("key.row") == F.col("row"), "left_semi").select("document.*")
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
+    """Drop documents that fail the quality rules, null and empty texts among them.
+
+    Repeated rows and null ids are judged by their texts like all others; an
+    empty table stays empty.
+    """
     ratios = fit_quality(docs, labels_table(spark, sf_dir))
     return apply_quality_rules(whole_rows(docs), ratios, id="document").where("kept").select("document.*")
 
 
 def drop_toxic_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents predicted as toxic."""
+    """Drop documents predicted as toxic.
+
+    Null and empty texts, repeated rows and null ids are judged by their texts
+    like all others; an empty table stays empty.
+    """
     model = fit_toxicity(docs, labels_table(spark, sf_dir))
     return score_toxicity(whole_rows(docs), model, id="document").where("predicted = 0").select("document.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the largest id of all with an equal text."""
-    return only(docs, exact_duplicates(docs, keep="largest").where("kept"))
+    """Keep the document with the largest id of all with an equal text.
+
+    Exactly one row of each group stays, also where ids repeat or are null.
+    Null and empty texts are one group; an empty table stays empty.
+    """
+    rows = numbered_rows(docs)
+    return only(rows, exact_duplicates(rows.select("key", "text"), id="key", keep="largest").where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash_components(docs, shingle_words=3, max_distance=3)
-    return only(docs, groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    """Keep the document with the smallest id of each near-duplicate group.
+
+    Exactly one row of each group stays, also where ids repeat or are null.
+    Texts without words are one group; an empty table stays empty.
+    """
+    rows = numbered_rows(docs)
+    groups = simhash_components(rows.select("key", "text"), id="key", shingle_words=3, max_distance=3)
+    return only(rows, groups.where(F.col("key") == F.col("component_id")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the remaining documents out in sequences of 1024 tokens."""
+    """Lay the remaining documents out in sequences of 1024 tokens.
+
+    Repeated rows and null ids are packed each, a null text as one closing
+    token; an empty table gives no pieces.
+    """
     return pack_documents(docs, vocabulary("byte_bpe_50k.json", None))
 
 
