@@ -1,11 +1,12 @@
 """Cross-entropy difference between a target and a background language model.
 
 Both models have the same form and share one vocabulary, all words of the corpus.
-A word's loss mixes, on the logarithmic scale, how rare the word is and how rarely
-it follows the word before it. A text that the target model predicts better than
+A word's share among those that follow the word before it counts, drawn towards its
+share among all words where there is little to go by. A text that the target model predicts better than
 the background model, word for word, resembles the target texts.
 
-Every word and every pair counts, however rare. Texts are dealt into slices; each
+Every word and every pair counts, however rare. A target text's own words are left
+out of the target counts while it is scored, so it has no advantage over others. Texts are dealt into slices; each
 slice counts its own words and pairs, and learns the totals of only those that
 other slices hold too.
 """
@@ -25,7 +26,8 @@ from tessera.llm.batches import text_bytes
 
 SLICE_TEXT = 8 << 20
 ROWS_AT_ONCE = 1 << 20
-PAIR_WEIGHT = 0.7
+UNSEEN = 0.5
+PRIOR = 20
 ANY_WORD = np.uint64(0)
 COUNTS = np.dtype([("feature", "<u8"), ("background", "<f4"), ("target", "<f4")])
 
@@ -50,7 +52,7 @@ class SliceCounts:
         every = np.concatenate([words, pairs, np.full(len(words), ANY_WORD)])
         self.features, place, counts = np.unique(every, return_inverse=True, return_counts=True)
         self.word, self.pair = place[: len(words)], place[len(words) : len(words) + len(pairs)]
-        wanted = np.array(rows["target"].to_pylist(), float)
+        self.wanted = wanted = np.array(rows["target"].to_pylist(), float)
         texts = np.concatenate([self.source, self.paired, self.source])
         self.counts = np.stack([np.bincount(place, wanted[texts], len(counts)), counts]) if len(every) else np.zeros((2, 0))
 
@@ -59,16 +61,27 @@ class SliceCounts:
         here = np.searchsorted(self.features, totals["feature"])
         self.counts[:, here] = totals["target"], totals["background"]
 
+    def seen(self, text: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """Counts of features, where target counts leave out the text that a feature is looked up for."""
+        _, same, own = np.unique(text * len(self.features) + place, return_inverse=True, return_counts=True)
+        target, background = self.counts[:, place]
+        return np.stack([target - own[same] * self.wanted[text], background])
+
     def losses(self) -> np.ndarray:
-        """Mean loss of each text under the target and the background model; 0 without words."""
+        """Mean loss of each text under the target and the background model; 0 without words.
+
+        What a model has not seen gets the same small share in both, so it adds
+        more to the counts of the larger background.
+        """
         if not len(self.features):
             return np.zeros((2, len(self.sizes)))
-        any_word = self.counts[:, [np.searchsorted(self.features, ANY_WORD)]]
-        alone = np.log(any_word + 1) - np.log(self.counts + 0.5)
-        single = alone[:, self.word]
-        following = np.log(self.counts[:, self.word[self.second - 1]] + 1) - np.log(self.counts[:, self.pair] + 0.5)
-        single[:, self.second] += PAIR_WEIGHT * (following - single[:, self.second])
-        return np.stack([np.bincount(self.source, s, len(self.sizes)) for s in single]) / np.maximum(1, self.sizes)
+        all_words = self.counts[:, [np.searchsorted(self.features, ANY_WORD)]]
+        unseen = UNSEEN * all_words / (all_words[0] or all_words)
+        word, pair = self.seen(self.source, self.word), self.seen(self.paired, self.pair)
+        share = (word + unseen) / (all_words + 2 * unseen)
+        prior = PRIOR * unseen
+        share[:, self.second] = (pair + prior * share[:, self.second]) / (word[:, self.second - 1] + prior)
+        return np.stack([np.bincount(self.source, s, len(self.sizes)) for s in -np.log(share)]) / np.maximum(1, self.sizes)
 
 
 def slice_counts(rows: pa.Table) -> pa.Table:

@@ -199,17 +199,22 @@ def test_documents_survive_encoding(spark):
 
 
 def plain_losses(texts, wanted):
-    """Both mean losses of every text, from counts over all words and pairs."""
+    """Both mean losses of every text, from counts over all words and pairs, without a target text's own ones."""
+    split = [t.lower().split() for t in texts]
     losses = []
-    for counted in ([t for i, t in enumerate(texts) if i in wanted], texts):
-        split = [t.lower().split() for t in counted]
-        words, pairs = Counter(w for s in split for w in s), Counter(p for s in split for p in zip(s, s[1:]))
-        of = lambda p: [
-            math.log(words.total() + 1) - math.log(words[w] + 0.5) if before is None
-            else 0.3 * (math.log(words.total() + 1) - math.log(words[w] + 0.5)) + 0.7 * (math.log(words[before] + 1) - math.log(pairs[before, w] + 0.5))
-            for before, w in zip([None, *p], p)
-        ]
-        losses.append([np.mean(of(t.lower().split()) or [0]) for t in texts])
+    for counted in (wanted, range(len(texts))):
+        total = sum(len(split[i]) for i in counted)
+        unseen = 0.5 * total / sum(len(split[i]) for i in wanted)
+        means = []
+        for number, own in enumerate(split):
+            others = [split[i] for i in counted if i != number or counted is not wanted]
+            words, pairs = Counter(w for s in others for w in s), Counter(p for s in others for p in zip(s, s[1:]))
+            shares = [(words[w] + unseen) / (total + 2 * unseen) for w in own]
+            for i in range(1, len(own)):
+                before = own[i - 1]
+                shares[i] = (pairs[before, own[i]] + 20 * unseen * shares[i]) / (words[before] + 20 * unseen)
+            means.append(-np.mean(np.log(shares or [1])))
+        losses.append(means)
     return losses
 
 
