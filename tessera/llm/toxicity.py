@@ -26,9 +26,9 @@ from tessera.llm.batches import examples_of, map_texts, slices
 
 WORD_BEGINNING = re.compile(r"([^\W\d_]{1,4})[^\W\d_]*")
 MAX_EXAMPLES = 6_000
-BLOCK = 64
-FIRST_BLOCKS = 8
-COMMON_SHARE = 1 / 64
+BLOCK = 128
+FIRST_BLOCKS = 4
+COMMON_SHARE = 1 / 32
 NEIGHBOURS = 25
 PRIOR_VOTES = 1.0
 ROUNDING = 2e-6
@@ -183,11 +183,13 @@ def fit_toxicity(
 
     rows = map_texts(known, "text", lambda: vectors, "terms array<int>, weights array<float>, strongest int")
     model = indexed(empty, rows.toArrow().sort_by([(c, "ascending") for c in ("strongest", "label", "id")]))
+    shared.destroy()
     if not total:
         return model
     shared_index = documents.sparkSession.sparkContext.broadcast(model)
     scored = map_texts(known, "text", lambda: lambda texts: [[shared_index.value.own_votes(t) for t in texts]], "votes double")
     scored = scored.select("votes", "label").toArrow()
+    shared_index.destroy()
     votes, rates = rising_rates(scored["votes"].to_numpy(), scored["label"].to_numpy())
     return replace(model, votes=votes, rates=rates)
 
