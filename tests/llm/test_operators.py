@@ -66,7 +66,6 @@ def test_nearest_examples_equal_a_full_search(spark, monkeypatch):
     rude, plain = ["grobbel", "snurk", "flabber"], [f"{a}{b}ing" for a in "bdfgk" for b in ("ala", "ore", "imu", "esi")]
     texts = [" ".join([*rng.choice(plain[i % 4 :: 4], 9), *(rng.choice(rude, 3) if i % 5 == 0 else [])]) for i in range(600)]  # every word in 2 to 20% of the texts
     known = spark.createDataFrame([*((i, int(i % 5 == 0)) for i in range(600)), (9999, 1), (3, None)], "doc_id long, toxic int")
-    monkeypatch.setattr(toxicity, "BLOCK", 64)
     monkeypatch.setattr(toxicity, "FIRST_BLOCKS", 1)
     monkeypatch.setattr(toxicity, "COMMON_SHARE", 0.13)
     model = toxicity.fit_toxicity(table(spark, texts), known)
@@ -78,7 +77,7 @@ def test_nearest_examples_equal_a_full_search(spark, monkeypatch):
         expected = plain_cosines(texts, text)
         assert np.allclose(sorted(expected)[::-1][:5], cosines, atol=1e-6)
         assert np.allclose([expected[model.ids[p]] for p in places], cosines, atol=1e-6)
-    assert model.largest.shape[1] == 10 and sum(opened) < 40
+    assert model.largest.shape[1] == 5 and sum(opened) < 20
     new = table(spark, ["balaing and dore", "you grobbel snurk", None, ""])
     scored = toxicity.score_toxicity(new, model).orderBy("doc_id").collect()
     assert [r.predicted for r in scored] == [0, 1, 0, 0]
