@@ -242,6 +242,8 @@ def cross_validation_report(spark: SparkSession, data_dir: str, classifiers: lis
     Features are scaled with the usable rows' range; each fold trains on its
     rebalanced training rows and is scored on these and on its test rows,
     which keep their natural balance.
+    A fold whose training rows lack a class trains nothing: its rows count as
+    healthy, at equal scores, and have no area.
     Each fit is a distributed job on cached inputs; several fits run at once.
     """
     usable = usable_companies(spark, data_dir)
@@ -249,13 +251,20 @@ def cross_validation_report(spark: SparkSession, data_dir: str, classifiers: lis
     folds = P.stratified_folds(scaled, "company_id", FOLDS, SEED).cache()
     balanced = P.rebalanced_training(folds.select("company_id", "label", "fold"), "company_id", FOLDS, RATIO, SEED)
     balanced = balanced.join(scaled.select("company_id", "features"), "company_id").cache()
+    classes = balanced.groupBy("fold").agg(F.count_distinct("label").alias("n"))
+    trainable = {row.fold for row in classes.where("n = 2").collect()}
     fold_of = folds.select("company_id", F.col("fold").alias("row_fold"))
     out = scratch_dir(spark, "cross_validation_scores")
 
     def run(name: str, f: int) -> str:
         train = balanced.where(F.col("fold") == f).select("company_id", "features", "label")
         test = folds.where(F.col("fold") == f).select("company_id", "features", "label")
-        preds = C.CLASSIFIERS[name](train, train.unionByName(test)).join(fold_of, "company_id")
+        both = train.unionByName(test)
+        if f in trainable:
+            preds = C.CLASSIFIERS[name](train, both)
+        else:
+            preds = both.select("company_id", "label", F.lit(0).alias("prediction"), F.lit(None).cast("double").alias("score"))
+        preds = preds.join(fold_of, "company_id")
         preds.select(
             F.lit(name).alias("classifier"), F.lit(f).alias("fold"),
             F.when(F.col("row_fold") == f, "test").otherwise("train").alias("set"),
@@ -271,11 +280,11 @@ def cross_validation_report(spark: SparkSession, data_dir: str, classifiers: lis
     allp = spark.read.parquet(*scored)
     by = ["classifier", "fold", "set"]
     counts = M.confusion_counts(allp, by)
-    auc = M.roc_auc(allp, by)
+    auc = M.roc_auc(allp.where(F.col("score").isNotNull()), by)
     sizes = balanced.groupBy("fold").agg(F.count(F.lit(1)).alias("train_size"),
                                          F.sum("label").alias("train_bankrupt"))
     return (
-        counts.join(auc, by).join(sizes, "fold")
+        counts.join(auc, by, "left").join(sizes, "fold", "left").na.fill(0, ["train_size", "train_bankrupt"])
         .select("classifier", F.col("fold").cast("int"), "set", (F.col("set") == "train").alias("balanced"),
                 F.col("train_size").cast("long"), F.col("train_bankrupt").cast("long"),
                 "tp", "tn", "fp", "fn", "auc")

@@ -187,3 +187,8 @@ def tag_shortest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("id1").alias("tag1_id"), "tag1", F.col("id2").alias("tag2_id"), "tag2",
         F.col("path_length").cast("int").alias("path_length"),
     )
+
+
+def expert_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users ranked by whose answers others rely on, experts' reliance counting more."""
+    return G.experts(load_graph(spark, data_dir))

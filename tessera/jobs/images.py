@@ -61,12 +61,12 @@ def compare_runs(fit: DataFrame, held_back: DataFrame) -> tuple[list[tuple], lis
 def cluster_images(images: DataFrame, column: str, method: str, k: int) -> DataFrame:
     """Add ``cluster``, numbered from 0 without gaps.
 
-    Up to ten different pictures are a cluster each. Otherwise the tightest of
+    Up to ``k`` different pictures are a cluster each. Otherwise the tightest of
     a few seeded clusterings into ``k`` groups counts, a full one before one
     with empty groups.
     """
-    different = images.select("vector").distinct().limit(max(KS) + 1).collect()
-    if len(different) <= max(KS):
+    different = images.select("vector").distinct().limit(k + 1).collect()
+    if len(different) <= k:
         numbers = [(row["vector"], n) for n, row in enumerate(sorted(different))]
         numbered = images.sparkSession.createDataFrame(numbers, "vector array<double>, cluster int")
         return images.join(F.broadcast(numbered), "vector")

@@ -22,7 +22,7 @@ from tessera.operators.ranking import bucketed_last_value, bucketed_row_number,
 CAR_FIELDS = ["brand", "model", "fuel", "engine", "seats", "price", "info", "amount"]
 CAR_COLUMNS = ["id", *CAR_FIELDS, "dealership_afm"]
 SLOTS = 16
-RANK_BUCKETS = 4096
+RANK_BUCKETS = 512
 
 
 def car_rules(prefix: str = "") -> list[tuple[Column, str]]:

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tessera.runtime import cut_lineage
 from tessera.sources.graph import Graph
 
+ROUNDS_PER_STORE = 4
+
 
 def name_contains(c: str | Column, needle: str) -> Column:
     """Case-sensitive substring match that excludes the exact string."""
@@ -257,3 +259,48 @@ def shortest_path_lengths(g: Graph, endpoints: DataFrame) -> DataFrame:
         return src.limit(0).select(F.col("source").alias("id1"), F.col("source").alias("id2"),
                                    F.lit(0).alias("path_length"))
     return _union_all(hits)
+
+
+def experts(g: Graph, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+    """Rank every user by who relies on their answers.
+
+    One user relies on another whose answer stands on a question they asked. Each
+    user hands ``damping`` of their rank on, in equal parts to all they rely on;
+    what is left, and the rank of users who rely on nobody, goes to all users
+    alike. That common part only scales the ranks, so it is left out of the
+    rounds and the ranks are made to sum to 1 in the end. A few rounds run
+    between two stored tables, until all ranks together move less than
+    ``tolerance`` of their sum.
+    """
+    rel = lambda name, src, dst: g.edges.where(F.col("rel") == name).select(F.col("src").alias(src), F.col("dst").alias(dst))
+    ids = lambda label, name: g.nodes(label).select(F.col("node_id").alias(name))
+    asked = rel("ASKED", "reader", "question").join(ids("Question", "question"), "question").join(ids("User", "reader"), "reader")
+    answered = rel("ANSWERED", "answer", "question").join(ids("Answer", "answer"), "answer")
+    provided = rel("PROVIDED", "expert", "answer").join(ids("User", "expert"), "expert")
+    pairs = asked.join(answered, "question").join(provided, "answer").where("reader <> expert").select("reader", "expert").distinct()
+    relies = cut_lineage(pairs)
+    parts = relies.groupBy("reader").agg((F.lit(damping) / F.count("*")).alias("part"))
+    relies = cut_lineage(relies.join(parts, "reader"))
+    users = g.nodes("User").select(F.col("node_id").alias("user_id"), "display_name")
+    flow = relies.select(F.col("reader").alias("user_id"), F.lit(1.0).alias("rank")).distinct()
+    while True:
+        before = flow
+        for _ in range(ROUNDS_PER_STORE):
+            last = flow
+            received = relies.join(last, relies["reader"] == last["user_id"]).groupBy("expert").agg(F.sum(F.col("rank") * F.col("part")).alias("received"))
+            flow = before.select("user_id").join(received, F.col("user_id") == F.col("expert"), "left").select(
+                "user_id", (1 + F.coalesce("received", F.lit(0.0))).alias("rank")
+            )
+        flow = cut_lineage(flow)
+        moved = flow.join(before.withColumnRenamed("rank", "old"), "user_id").agg(F.sum(F.abs(F.col("rank") - F.col("old"))), F.sum("rank")).first()
+        if not moved[1] or moved[0] <= tolerance * moved[1]:
+            break
+    last = relies.join(flow, relies["reader"] == flow["user_id"])
+    received = last.groupBy("expert").agg(F.sum(F.col("rank") * F.col("part")).alias("received"), F.count("*").alias("relied_on_by"))
+    ranked = cut_lineage(
+        users.join(received, F.col("user_id") == F.col("expert"), "left").select(
+            "user_id", "display_name", F.coalesce("relied_on_by", F.lit(0)).alias("relied_on_by"), (1 + F.coalesce("received", F.lit(0.0))).alias("rank")
+        )
+    )
+    total = ranked.agg(F.sum("rank")).first()[0] or 1.0
+    return ranked.withColumn("rank", F.col("rank") / total)

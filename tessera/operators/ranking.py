@@ -91,13 +91,21 @@ def value_bucket(value: Column, bounds: Column) -> Column:
 
 
 def range_bucket(df: DataFrame, col: str, buckets: int) -> Column:
-    """A bucket id in 0..buckets-1 that is monotone in the numeric or
-    timestamp column ``col`` (nulls first, as -1), from its overall minimum
-    and maximum (one small aggregate)."""
+    """A bucket id from 0 that is monotone in the numeric or timestamp column
+    ``col`` (nulls first, as -1).
+
+    About ``buckets`` buckets hold like numbers of rows, however the values are
+    spread: they end at approximate quantiles. A value's bucket is found by
+    halving, in a few steps.
+    """
     is_ts = df.schema[col].dataType.typeName() == "timestamp"
-    key = F.unix_micros(col) if is_ts else F.col(col)
-    lo, hi = df.agg(F.min(key), F.max(key)).first()
-    if lo is None:
-        return F.lit(0)
-    width = max(1, -(-(int(hi) - int(lo) + 1) // buckets))
-    return F.when(key.isNull(), F.lit(-1)).otherwise(F.floor((key - F.lit(int(lo))) / F.lit(width))).cast("long")
+    key = (F.unix_micros(col) if is_ts else F.col(col)).cast("double")
+    shares = [i / buckets for i in range(1, buckets)]
+    ends = sorted(set(df.select(key.alias("key")).approxQuantile("key", shares, 0.25 / buckets)))
+    if not ends:
+        return F.when(key.isNull(), F.lit(-1)).otherwise(F.lit(0)).cast("long")
+    steps = F.array(*(F.lit(1 << i) for i in reversed(range(len(ends).bit_length()))))
+    below = F.aggregate(
+        steps, F.lit(0), lambda at, step: at + F.when(F.get(F.array(*map(F.lit, ends)), at + step - 1) < key, step).otherwise(0)
+    )
+    return F.when(key.isNull(), F.lit(-1)).otherwise(below).cast("long")
