@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.plans import allocation as A
 from tessera.plans import fire as FT
+from tessera.plans import planning as P
 from tessera.runtime import scratch_dir
 from tessera.sources.tables import read_table
 
@@ -177,3 +178,13 @@ BEST_FIRE_PLAN_SQL = _FIRE_CTE + """
 SELECT instance_id, arg_min(plan_id, (makespan, plan_id)) AS plan_id, min(makespan) AS makespan
 FROM aud WHERE feasible GROUP BY instance_id
 """
+
+
+def server_allocation_plans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A feasible plan close to the least cost for every server-location instance."""
+    return P.allocation_plans(read_table(spark, data_dir, "alloc_instances"))
+
+
+def fire_truck_schedules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feasible schedule that ends first for every fire-truck instance."""
+    return P.fire_schedules(_fire(spark, data_dir))
