@@ -2,22 +2,19 @@
 
 Both models have the same form and share one vocabulary, all words of the corpus.
 A word's share among those that follow the word before it counts, drawn towards its
-share among all words where there is little to go by. A text that the target model predicts better than
-the background model, word for word, resembles the target texts.
+share among all words where there is little to go by. A text that the target model
+predicts better than the background model, word for word, resembles the target texts.
 
 Every word and every pair counts, however rare. A target text's own words are left
-out of the target counts while it is scored, so it has no advantage over others. Texts are dealt into slices; each
-slice counts its own words and pairs, and learns the totals of only those that
-other slices hold too.
+out of the target counts while it is scored, so it has no advantage over others.
+Texts are dealt into slices; each slice counts its own words and pairs, and learns
+the totals of only those that other slices hold too.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,11 +22,9 @@ from pyspark.sql import functions as F
 from tessera.llm.batches import text_bytes
 
 SLICE_TEXT = 8 << 20
-ROWS_AT_ONCE = 1 << 20
 UNSEEN = 0.5
 PRIOR = 20
 ANY_WORD = np.uint64(0)
-COUNTS = np.dtype([("feature", "<u8"), ("background", "<f4"), ("target", "<f4")])
 
 
 class SliceCounts:
@@ -56,16 +51,17 @@ class SliceCounts:
         texts = np.concatenate([self.source, self.paired, self.source])
         self.counts = np.stack([np.bincount(place, wanted[texts], len(counts)), counts]) if len(every) else np.zeros((2, 0))
 
-    def learn(self, totals: np.ndarray) -> None:
-        """Take over the counts of features that other slices hold too."""
-        here = np.searchsorted(self.features, totals["feature"])
-        self.counts[:, here] = totals["target"], totals["background"]
+    def buckets(self, number: int) -> np.ndarray:
+        """Bucket of each feature; features and buckets rise together."""
+        return ((self.features >> np.uint64(32)) * np.uint64(number) >> np.uint64(32)).astype(np.int32)
 
     def seen(self, text: np.ndarray, place: np.ndarray) -> np.ndarray:
         """Counts of features, where target counts leave out the text that a feature is looked up for."""
-        _, same, own = np.unique(text * len(self.features) + place, return_inverse=True, return_counts=True)
-        target, background = self.counts[:, place]
-        return np.stack([target - own[same] * self.wanted[text], background])
+        found = self.counts[:, place]
+        own = np.flatnonzero(self.wanted[text])
+        _, same, times = np.unique(text[own] * len(self.features) + place[own], return_inverse=True, return_counts=True)
+        found[0, own] -= times[same]
+        return found
 
     def losses(self) -> np.ndarray:
         """Mean loss of each text under the target and the background model; 0 without words.
@@ -84,47 +80,42 @@ class SliceCounts:
         return np.stack([np.bincount(self.source, s, len(self.sizes)) for s in -np.log(share)]) / np.maximum(1, self.sizes)
 
 
-def slice_counts(rows: pa.Table) -> pa.Table:
-    held = SliceCounts(rows)
-    target, background = held.counts.astype(np.int64)
-    number = pa.array(np.full(len(target), rows["slice"][0].as_py(), np.int32))
-    return pa.table({"feature": held.features.view(np.int64), "slice": number, "background": background, "target": target})
+def packed(values: np.ndarray, kind: str) -> bytes:
+    return values.astype(kind).tobytes()
 
 
-def shared_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Totals of the features that several slices hold, packed for each of these slices.
+def slice_counts(rows: pa.Table, buckets: int) -> pa.Table:
+    """The features of a slice and their counts, one row for each bucket."""
+    held = SliceCounts(rows)
+    found, start = np.unique(held.buckets(buckets), return_index=True)
+    parts = [np.split(values, start[1:]) if len(found) else [] for values in (held.features, *held.counts)]
+    return pa.table(
+        {
+            "bucket": pa.array(found, pa.int32()),
+            "slice": pa.array([rows["slice"][0].as_py()] * len(found), pa.int32()),
+            "features": pa.array([packed(part, "<u8") for part in parts[0]], pa.binary()),
+            "target": pa.array([packed(part, "<f4") for part in parts[1]], pa.binary()),
+            "background": pa.array([packed(part, "<f4") for part in parts[2]], pa.binary()),
+        }
+    )
+
 
-    Rows come ordered by feature. The last feature read so far waits for the
-    rows that follow.
-    """
-    waiting: list[pa.RecordBatch] = []
-
-    def pack(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-        feature, number, *counts = (rows[c].to_numpy() for c in ("feature", "slice", "background", "target"))
-        first = np.flatnonzero(np.append(True, feature[1:] != feature[:-1]))
-        times = np.diff(np.append(first, len(feature)))
-        totals = np.empty(len(feature), COUNTS)
-        totals["feature"] = feature.view(np.uint64)
-        for name, count in zip(("background", "target"), counts):
-            totals[name] = np.repeat(np.add.reduceat(count, first), times)
-        several = np.repeat(times > 1, times)
-        order = np.argsort(number[several], kind="stable")
-        totals, number = totals[several][order], number[several][order]
-        starts = np.flatnonzero(np.append(True, number[1:] != number[:-1])) if len(number) else []
-        packed = [part.tobytes() for part in np.split(totals, starts[1:])] if len(number) else []
-        yield pa.RecordBatch.from_arrays([pa.array(number[starts], pa.int32()) if packed else pa.array([], pa.int32()), pa.array(packed, pa.binary())], ["slice", "totals"])
-
-    for batch in batches:
-        waiting.append(batch)
-        if sum(map(len, waiting)) >= ROWS_AT_ONCE:
-            rows = pa.Table.from_batches(waiting)
-            feature = rows["feature"].to_numpy()
-            ready = int(np.searchsorted(feature, feature[-1]))
-            if ready:
-                yield from pack(rows.slice(0, ready))
-            waiting = rows.slice(ready).combine_chunks().to_batches()
-    if sum(map(len, waiting)):
-        yield from pack(pa.Table.from_batches(waiting))
+def shared_totals(rows: pa.Table) -> pa.Table:
+    """Totals of the features in a bucket that several slices hold, and their places in each of these slices."""
+    features, *counts = ([np.frombuffer(v.as_buffer(), kind) for v in rows[c]] for c, kind in (("features", "<u8"), ("target", "<f4"), ("background", "<f4")))
+    ends = np.cumsum([len(part) for part in features])[:-1]
+    _, same, slices = np.unique(np.concatenate(features), return_inverse=True, return_counts=True)
+    totals = [np.split(np.bincount(same, np.concatenate(count))[same], ends) for count in counts]
+    places = [np.flatnonzero(several) for several in np.split(slices[same] > 1, ends)]
+    return pa.table(
+        {
+            "slice": rows["slice"],
+            "bucket": rows["bucket"],
+            "places": pa.array([packed(place, "<u4") for place in places], pa.binary()),
+            "target": pa.array([packed(total[place], "<f4") for total, place in zip(totals[0], places)], pa.binary()),
+            "background": pa.array([packed(total[place], "<f4") for total, place in zip(totals[1], places)], pa.binary()),
+        }
+    )
 
 
 def loss_differences(
@@ -145,15 +136,18 @@ def loss_differences(
     dealt = texts.join(good, texts["id"] == good["good"], "left").select(
         "id", "text", F.col("good").isNotNull().alias("target"), F.pmod(F.xxhash64("id", "text"), F.lit(slices)).cast("int").alias("slice")
     )
-    counted = dealt.groupBy("slice").applyInArrow(slice_counts, "feature long, slice int, background long, target long")
-    ordered = counted.repartition("feature").sortWithinPartitions("feature")
-    totals = ordered.mapInArrow(shared_totals, "slice int, totals binary")
+    counted = dealt.groupBy("slice").applyInArrow(
+        lambda rows: slice_counts(rows, slices), "bucket int, slice int, features binary, target binary, background binary"
+    )
+    totals = counted.groupBy("bucket").applyInArrow(shared_totals, "slice int, bucket int, places binary, target binary, background binary")
     kind = dealt.schema["id"].dataType.simpleString()
 
     def score(rows: pa.Table, known: pa.Table) -> pa.Table:
         held = SliceCounts(rows)
-        for packed in known["totals"]:
-            held.learn(np.frombuffer(packed.as_buffer(), COUNTS))
+        start = np.searchsorted(held.buckets(slices), known["bucket"].to_numpy())
+        for first, places, *counts in zip(start, *(known[c] for c in ("places", "target", "background"))):
+            here = first + np.frombuffer(places.as_buffer(), "<u4")
+            held.counts[:, here] = [np.frombuffer(count.as_buffer(), "<f4") for count in counts]
         target, background = held.losses()
         columns = {"id": rows["id"], "n_words": held.sizes, "target_loss": target, "background_loss": background}
         return pa.table(columns)

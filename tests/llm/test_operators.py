@@ -225,9 +225,8 @@ def test_losses_equal_counts_over_all_words(spark, monkeypatch):
     wanted = set(range(0, 60, 2))
     labels = spark.createDataFrame([*((i, 1) for i in wanted), (4, 1), (1, 0), (3, None), (999, 1)], "doc_id long, quality int")
     target, background = plain_losses(texts, wanted)
-    for size, rows in ((8 << 20, 1 << 20), (300, 40)):
+    for size in (8 << 20, 300):
         monkeypatch.setattr(cross_entropy, "SLICE_TEXT", size)
-        monkeypatch.setattr(cross_entropy, "ROWS_AT_ONCE", rows)
         got = cross_entropy.loss_differences(table(spark, [*texts, None]).repartition(4), labels).orderBy("doc_id").collect()
         assert len(got) == len(texts) + 1 and [r.n_words for r in got[-4:]] == [3, 0, 0, 0]
         assert np.allclose([r.target_loss for r in got[:-1]], target, atol=1e-6)
