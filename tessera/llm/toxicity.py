@@ -83,10 +83,23 @@ class ToxicityModel:
         shares = self.weights[here] * np.repeat(np.tile(weight, len(blocks)), size)
         return np.bincount(self.places[here], shares, len(self.labels))
 
-    def neighbours(self, found: np.ndarray, weight: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The k nearest examples and their cosines; ties go to the example listed first."""
-        split = np.searchsorted(found, len(self.common))
-        cosine = (weight[:split].astype(np.float32) @ self.common[found[:split]]).astype(np.float64)
+    def common_parts(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """What the common terms add to the cosine of each text with each example."""
+        held = np.zeros((len(vectors), len(self.common)), np.float32)
+        for row, (found, weight) in zip(held, vectors):
+            split = np.searchsorted(found, len(row))
+            row[found[:split]] = weight[:split]
+        return held @ self.common
+
+    def neighbours(
+        self, found: np.ndarray, weight: np.ndarray, k: int, parts: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The k nearest examples and their cosines; ties go to the example listed first.
+
+        ``parts`` is the text's row of ``common_parts``, if it is known already.
+        """
+        parts = self.common_parts([(found, weight)])[0] if parts is None else parts
+        cosine, split = parts.astype(np.float64), np.searchsorted(found, len(self.common))
         found, weight = found[split:] - len(self.common), weight[split:]
         parts = np.maximum.reduceat(cosine, np.arange(0, len(cosine), BLOCK)) if len(cosine) else cosine
         bounds = parts + weight @ self.largest[found] + ROUNDING
@@ -112,14 +125,17 @@ class ToxicityModel:
         votes = cosines / (1.1 - np.minimum(cosines, 1))
         return float((votes @ self.labels[places] + PRIOR_VOTES * self.base_rate) / (votes.sum() + PRIOR_VOTES))
 
-    def own_votes(self, text: bytes) -> float:
-        """Toxic votes for an example from all others: the nearest, which is the example itself, has none."""
-        places, cosines = self.neighbours(*self.vector(text), NEIGHBOURS + 1)
-        return self.toxic_votes(places[1:], cosines[1:])
+    def all_neighbours(self, texts: list[bytes], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The k nearest examples of each text and their cosines."""
+        vectors = [self.vector(text) for text in texts]
+        return (self.neighbours(*vector, k, parts) for vector, parts in zip(vectors, self.common_parts(vectors)))
 
-    def score(self, text: bytes) -> tuple[float, list[dict]]:
-        """Calibrated share of toxic votes, and the nearest examples that cast them."""
-        places, cosines = self.neighbours(*self.vector(text), NEIGHBOURS)
+    def own_votes(self, texts: list[bytes]) -> list[float]:
+        """Toxic votes for examples from all others: the nearest, which is the example itself, has none."""
+        return [self.toxic_votes(places[1:], cosines[1:]) for places, cosines in self.all_neighbours(texts, NEIGHBOURS + 1)]
+
+    def score(self, places: np.ndarray, cosines: np.ndarray) -> tuple[float, list[dict]]:
+        """Calibrated share of toxic votes of a text's neighbours, and the nearest of them."""
         if not len(places):
             return self.base_rate, []
         level = np.searchsorted(self.votes, self.toxic_votes(places, cosines), side="right") - 1
@@ -187,7 +203,7 @@ def fit_toxicity(
     if not total:
         return model
     shared_index = documents.sparkSession.sparkContext.broadcast(model)
-    scored = map_texts(known, "text", lambda: lambda texts: [[shared_index.value.own_votes(t) for t in texts]], "votes double")
+    scored = map_texts(known, "text", lambda: lambda texts: [shared_index.value.own_votes(texts)], "votes double")
     scored = scored.select("votes", "label").toArrow()
     shared_index.destroy()
     votes, rates = rising_rates(scored["votes"].to_numpy(), scored["label"].to_numpy())
@@ -216,8 +232,8 @@ def indexed(model: ToxicityModel, rows: pa.Table) -> ToxicityModel:
         ids=rows["id"].to_pylist(),
         common=dense,
         starts=np.searchsorted(cell[order], np.arange(blocks * terms + 1)).astype(np.int32),
-        places=example[order].astype(np.int32),
-        weights=weight[order],
+        places=example[order],
+        weights=weight[order].astype(float),
         largest=largest,
     )
 
@@ -237,7 +253,7 @@ def score_toxicity(
         known = shared.value
 
         def score(texts: list[bytes]):
-            made = [known.score(t) for t in texts]
+            made = [known.score(*near) for near in known.all_neighbours(texts, NEIGHBOURS)]
             return [m[0] for m in made], [m[1] for m in made]
 
         return score
