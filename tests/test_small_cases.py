@@ -7,7 +7,7 @@ from tessera.operators.dealer import validate_parties
 from tessera.operators.documents import numeric_value, rare_pairs, unwind_collect
 from tessera.operators.links import short_codes
 from tessera.operators.ml.classify import classify_knn
-from tessera.operators.ml.cluster import calinski_harabasz, davies_bouldin, silhouette, squared_silhouette
+from tessera.operators.ml.cluster import calinski_harabasz, davies_bouldin, silhouette_by_moments, squared_silhouette
 from tessera.operators.ranking import bucketed_last_value
 from tessera.sources.tables import RECEIPTS
 from tessera.streaming.retail import read_windows, sales_stream, start_daily_windows
@@ -38,7 +38,7 @@ def test_cluster_scores_without_rows_and_with_equal_rows(spark):
     nothing = spark.createDataFrame([], schema)
     assert calinski_harabasz(nothing) is None and davies_bouldin(nothing) is None and squared_silhouette(nothing) is None
     equal = spark.createDataFrame([(i, [1.0, 2.0], i % 2) for i in range(4)], schema)
-    assert silhouette(equal) == 0
+    assert silhouette_by_moments(equal).collect() == [(0.0,)] and silhouette_by_moments(nothing).collect() == [(None,)]
 
 
 def test_neighbours_of_repeated_rows(spark):
