@@ -124,13 +124,36 @@ def approx_quartiles(df: DataFrame, features: Sequence[str], key: str, accuracy:
                     F.col("q")[2].alias("q3"))
 
 
+def values_at_ranks(values: DataFrame, groups: Sequence[str], bounds: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The values at the 1-based ranks ``wanted(groups, rank)`` of every group.
+
+    ``bounds`` cuts each group into value ranges. All values are only counted by
+    range; those of the few ranges that hold a wanted rank are then counted one
+    by one. No step sorts or shuffles the whole table.
+    """
+    groups = list(groups)
+    cells = [*groups, "range"]
+    ranged = values.join(F.broadcast(bounds), groups).select(*groups, value_bucket(F.col("value"), F.col("bounds")).alias("range"), "value")
+
+    def reaching(counts: DataFrame, keys: list[str], order: str) -> DataFrame:
+        """Each row with the number of values before it and up to it."""
+        upto = F.sum("count").over(Window.partitionBy(*keys).orderBy(order))
+        return counts.withColumn("upto", upto).withColumn("before", F.col("upto") - F.col("count")).drop("count")
+
+    inside = (F.col("rank") > F.col("before")) & (F.col("rank") <= F.col("upto"))
+    held = reaching(ranged.groupBy(*cells).count(), groups, "range").join(wanted, groups).where(inside).select(
+        *cells, "rank", (F.col("rank") - F.col("before")).alias("inner"))
+    near = ranged.join(F.broadcast(held.select(cells).distinct()), cells, "left_semi").groupBy(*cells, "value").count()
+    found = reaching(near, cells, "value").join(held.withColumnRenamed("rank", "wanted").withColumnRenamed("inner", "rank"), cells)
+    return found.where(inside).select(*groups, F.col("wanted").alias("rank"), "value")
+
+
 def class_feature_stats(df: DataFrame, features: Sequence[str], key: str, buckets: int = 64) -> DataFrame:
     """Per class and feature: n, min, max, mean, exact linearly interpolated
     quartiles and median, and the 1.5 IQR box-plot whiskers.
 
-    Exact order statistics come from exact ranks: each group is cut into
-    value buckets at approximate quantiles, buckets are counted, and rows are
-    numbered inside their bucket. Only the rows at the needed ranks are kept.
+    The exact order statistics are searched in value ranges that end at
+    approximate quantiles.
     """
     long = long_values(df, features, key)
     grp = ["class", "feature"]
@@ -139,16 +162,11 @@ def class_feature_stats(df: DataFrame, features: Sequence[str], key: str, bucket
         F.count(F.lit(1)).alias("n"), F.min("value").alias("min"), F.max("value").alias("max"),
         F.avg("value").alias("mean"), F.percentile_approx("value", cuts, 10 * buckets).alias("bounds"),
     )
-    with_bounds = long.join(stats.select(*grp, "bounds"), grp)
-    ranked = bucketed_row_number(with_bounds, grp, value_bucket(F.col("value"), F.col("bounds")),
-                                 [F.col("value"), F.col(key)], "rank").select(*grp, "rank", "value")
     probs = {"q1": 0.25, "median": 0.5, "q3": 0.75}
     pos = {k: F.lit(p) * (F.col("n") - 1) for k, p in probs.items()}
-    wanted = stats.select(*grp, F.explode(F.array(*[
-        F.array(F.floor(pos[k]) + 1, F.ceil(pos[k]) + 1) for k in probs])).alias("r"))
-    needed = wanted.select(*grp, F.explode("r").alias("rank")).select(
-        *grp, F.col("rank").cast("long").alias("rank")).distinct()
-    picked = ranked.join(needed, [*grp, "rank"]).groupBy(*grp).agg(
+    ranks = F.array(*[end(pos[k]) + 1 for k in probs for end in (F.floor, F.ceil)])
+    wanted = stats.select(*grp, F.explode(F.array_distinct(ranks)).alias("rank"))
+    picked = values_at_ranks(long, grp, stats.select(*grp, "bounds"), wanted).groupBy(*grp).agg(
         F.map_from_entries(F.collect_list(F.struct("rank", "value"))).alias("at"))
     s = stats.join(picked, grp)
 

@@ -1,105 +1,147 @@
-"""Request admission as requests arrive, with per-key state kept in the
-checkpoint: purchases against stock, test-drive slots, and link inserts.
-
-Requests that can be refused by themselves are decided without state. The
-others of a micro-batch are grouped by their key and decided in ``seq`` order
-inside ``applyInPandasWithState``; the state carries what earlier batches
-decided. The result equals the batch job as long as ``seq`` never goes
-backwards between batches. A group holds only the few columns that decide it.
+"""Request admission as requests arrive: purchases against stock, test-drive
+slots, and link inserts.
+
+Purchases and reservations are decided for a whole micro-batch at once by the
+operators of the batch jobs, which spread a busy car over many tasks. What later
+micro-batches must know, the cars sold and the slots booked, is a table in the
+checkpoint folder. Link inserts keep the known URLs in Spark's state store.
+
+The results equal the batch jobs as long as ``seq`` never goes backwards between
+micro-batches, wherever those begin and however often one is repeated.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
-import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tessera.functions.dates import parse_iso_day, slot_label
-from tessera.operators.dealer import SLOTS
+from tessera.operators.dealer import apply_purchases, apply_reservations
 from tessera.operators.links import inserts
 
 
-def _in_order(batches: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    return pd.concat(list(batches)).sort_values("seq", kind="stable")
+def start_decisions(
+    requests: DataFrame,
+    decide: Callable[[DataFrame, DataFrame], DataFrame],
+    remember: Callable[[DataFrame], DataFrame],
+    memory: str,
+    checkpoint: str,
+    out: str,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Append the decisions on each micro-batch to the Parquet folder ``out``.
+
+    ``decide`` takes a micro-batch and what earlier ones remembered, as a table
+    with the columns ``memory``; ``remember`` derives from decisions what to
+    keep. A micro-batch has a folder of its own in both tables. If it runs again
+    after a failure, it sees only what came before it and replaces its folders.
+    """
+    def admit(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch.persist()
+        held = spark.createDataFrame([], memory)
+        if batch_id:
+            stored = spark.read.schema(f"{memory}, batch long").parquet(f"{checkpoint}/remembered")
+            held = stored.where(F.col("batch") < batch_id).drop("batch")
+        decisions = decide(batch, held)
+        decisions.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+        written = spark.read.schema(decisions.schema).parquet(f"{out}/batch={batch_id}")
+        remember(written).write.mode("overwrite").parquet(f"{checkpoint}/remembered/batch={batch_id}")
+        batch.unpersist()
+
+    writer = requests.writeStream.option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.foreachBatch(admit).start()
 
 
 PURCHASE_STATUS = "seq long, car_id long, status string"
 
 
-def purchase_admission(requests: DataFrame, cars: DataFrame) -> DataFrame:
-    """Purchases in arrival order: 'unknown_car', 'ok' while accepted
-    purchases of the car are fewer than its stock, else 'sold_out'. State:
-    one accepted-count per car. ``cars`` is a static lookup."""
-    stock = cars.select(F.col("id").alias("car_id"), F.coalesce("amount", F.lit(0)).alias("amount"))
-    p = requests.where(F.col("op") == "purchase").select("seq", "car_id").join(stock, "car_id", "left")
+def start_purchase_admission(
+    requests: DataFrame, cars: DataFrame, checkpoint: str, out: str, available_now: bool = True
+) -> StreamingQuery:
+    """Purchases in arrival order: 'unknown_car', 'ok' while accepted purchases
+    of the car are fewer than its stock, else 'sold_out'.
 
-    def admit(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = _in_order(batches)
-        accepted = state.get[0] if state.exists else 0
-        ok = accepted + np.arange(len(rows)) < rows["amount"].to_numpy()
-        state.update((accepted + int(ok.sum()),))
-        yield rows[["seq", "car_id"]].assign(status=np.where(ok, "ok", "sold_out"))
+    One count for each car and micro-batch with sales is remembered, never more
+    rows than cars were sold. ``cars`` is a static lookup.
+    """
+    def decide(batch: DataFrame, held: DataFrame) -> DataFrame:
+        sold = held.groupBy("car_id").agg(F.sum("sold").alias("sold"))
+        left = F.col("amount") - F.coalesce("sold", F.lit(0))
+        stock = cars.select("id", "amount").join(sold, F.col("id") == F.col("car_id"), "left").select("id", left.alias("amount"))
+        return apply_purchases(stock, batch)
 
-    decided = p.where("amount IS NOT NULL").groupBy("car_id").applyInPandasWithState(
-        admit, PURCHASE_STATUS, "accepted long", "append", GroupStateTimeout.NoTimeout)
-    unknown = p.where("amount IS NULL").select("seq", "car_id", F.lit("unknown_car").alias("status"))
-    return decided.unionByName(unknown)
+    def remember(decisions: DataFrame) -> DataFrame:
+        return decisions.where("status = 'ok'").groupBy("car_id").agg(F.count("*").alias("sold"))
+
+    return start_decisions(requests, decide, remember, "car_id long, sold long", checkpoint, out, available_now)
 
 
 RESERVATION_STATUS = "seq long, car_id long, day date, timeslot int, status string, slot_label string"
 
 
-def reservation_admission(requests: DataFrame, cars: DataFrame) -> DataFrame:
-    """Reservations in arrival order with the checks of the batch job; the
-    first valid request per (car, day, slot) gets 'ok'. State: the booked
-    slots of each car and day."""
-    ids = cars.select(F.col("id").alias("car_id"), F.lit(True).alias("known"))
-    r = requests.where(F.col("op") == "reserve").select("seq", "car_id", "date", "timeslot").join(ids, "car_id", "left")
-    r = r.withColumn("day", parse_iso_day("date"))
-    slot = F.col("timeslot")
-    r = r.withColumn("check", F.when(F.col("known").isNull(), "unknown_car")
-                     .when(F.col("day").isNull(), "invalid_date")
-                     .when(slot.isNull() | (slot < 0) | (slot >= SLOTS), "invalid_slot"))
+def start_reservation_admission(
+    requests: DataFrame, cars: DataFrame, checkpoint: str, out: str, available_now: bool = True
+) -> StreamingQuery:
+    """Reservations in arrival order with the checks of the batch job; the first
+    valid request per (car, day, slot) gets 'ok'. The booked slots are remembered."""
+    slot = ["car_id", "day", "timeslot"]
 
-    def admit(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = _in_order(batches)
-        booked = list(state.get[0]) if state.exists else []
-        taken = rows["timeslot"].isin(booked) | rows["timeslot"].duplicated()
-        state.update((booked + rows["timeslot"][~taken].tolist(),))
-        yield rows.assign(status=np.where(taken, "taken", "ok"))
-
-    decided = r.where("check IS NULL").select("seq", "car_id", "day", "timeslot").groupBy("car_id", "day").applyInPandasWithState(
-        admit, "seq long, car_id long, day date, timeslot int, status string", "booked array<int>", "append",
-        GroupStateTimeout.NoTimeout)
-    refused = r.where("check IS NOT NULL").select("seq", "car_id", "day", "timeslot", F.col("check").alias("status"))
-    is_ok = F.col("status") == "ok"
-    return decided.unionByName(refused).select(
-        "seq", "car_id", F.when(is_ok, F.col("day")).alias("day"), "timeslot", "status",
-        F.when(is_ok, slot_label("timeslot")).alias("slot_label"))
+    def decide(batch: DataFrame, held: DataFrame) -> DataFrame:
+        found = apply_reservations(cars, batch).join(held.withColumn("booked", F.lit(True)), slot, "left")
+        free = F.col("booked").isNull()
+        return found.select(
+            "seq", "car_id", F.when(free, F.col("day")).alias("day"), "timeslot",
+            F.when(free, F.col("status")).otherwise("taken").alias("status"),
+            F.when(free, F.col("slot_label")).alias("slot_label"))
+
+    def remember(decisions: DataFrame) -> DataFrame:
+        return decisions.where("status = 'ok'").select(slot)
+
+    return start_decisions(requests, decide, remember, "car_id long, day date, timeslot int", checkpoint, out, available_now)
 
 
 LINK_STATUS = "seq long, long_url string, status string, code string"
 
 
+def inserts_by_url(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each URL of an Arrow batch: all its ``seqs`` in order, and the code of the first."""
+    for rows in batches:
+        urls = pa.Table.from_batches([rows]).sort_by("seq").group_by("long_url", use_threads=False)
+        found = urls.aggregate([("seq", "list"), ("code", "first")]).select(["long_url", "seq_list", "code_first"])
+        yield from found.rename_columns(["long_url", "seqs", "code"]).to_batches()
+
+
 def link_registration(log: DataFrame) -> DataFrame:
     """Link inserts in arrival order: the first insert of an exact URL is
-    'created' with its code; later ones are 'exists' with that code. State:
-    the code handed out for each known URL."""
+    'created' with its code; later ones are 'exists' with that code.
+
+    State: the code handed out for each known URL. Tasks gather the inserts of
+    a URL before sending them on, so that a busy one reaches its state as a few
+    lists of numbers.
+    """
     def admit(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = _in_order(batches)
-        new = not state.exists
-        code = rows["code"].iloc[0] if new else state.get[0]
-        state.update((code,))
-        created = new & (np.arange(len(rows)) == 0)
-        yield rows[["seq", "long_url"]].assign(status=np.where(created, "created", "exists"), code=code)
-
-    return inserts(log).select("seq", "long_url", "code").groupBy("long_url").applyInPandasWithState(
-        admit, LINK_STATUS, "code string", "append", GroupStateTimeout.NoTimeout)
+        rows = pd.concat(list(batches), ignore_index=True)
+        created = -1
+        if not state.exists:
+            first = rows["seqs"].str[0].astype("int64").idxmin()
+            created = int(rows["seqs"][first][0])
+            state.update((rows["code"][first],))
+        yield rows[["seqs"]].assign(long_url=key[0], created=created, code=state.get[0])
+
+    gathered = inserts(log).select("seq", "long_url", "code").mapInArrow(
+        inserts_by_url, "long_url string, seqs array<long>, code string")
+    decided = gathered.groupBy("long_url").applyInPandasWithState(
+        admit, "long_url string, seqs array<long>, code string, created long", "code string", "append",
+        GroupStateTimeout.NoTimeout)
+    return decided.select(F.explode("seqs").alias("seq"), "long_url", "code", "created").select(
+        "seq", "long_url", F.when(F.col("seq") == F.col("created"), "created").otherwise("exists").alias("status"), "code")
 
 
 def start_append(decisions: DataFrame, checkpoint: str, out: str, available_now: bool = True) -> StreamingQuery:

@@ -8,6 +8,7 @@ import pytest
 from tessera.jobs import bankruptcy as B
 from tessera.operators.ml import classify as C
 from tessera.operators.ml import metrics as M
+from tessera.operators.ml.prepare import values_at_ranks
 
 
 @pytest.fixture(scope="module")
@@ -152,3 +153,15 @@ def test_ranking_leaves_out_folds_without_an_area(spark):
     ranked = B.rank_classifiers(report).orderBy("rank").collect()
     assert [(r.classifier, r.test_rows, r.test_auc) for r in ranked] == [("d", 4, 0.75), ("a", 14, 0.5), ("b", 4, 0.5), ("c", 4, None)]
     assert ranked[0].train_rows == 8 and ranked[0].train_auc == 1.0
+
+
+def test_values_at_ranks_equal_sorted_values(spark):
+    """Ties, ranges without a wanted rank, and groups of one value."""
+    rng = np.random.default_rng(5)
+    groups = {"a": rng.integers(0, 40, 500) / 4, "b": rng.normal(size=301), "c": np.array([7.5])}
+    values = spark.createDataFrame([(g, float(v)) for g, vs in groups.items() for v in vs], "g string, value double")
+    bounds = spark.createDataFrame([("a", [1.0, 1.0, 5.0]), ("b", [-0.5, 0.0, 0.5]), ("c", [7.5])], "g string, bounds array<double>")
+    ranks = [(g, r) for g, vs in groups.items() for r in {1, (len(vs) + 1) // 2, len(vs)}]
+    got = values_at_ranks(values, ["g"], bounds, spark.createDataFrame(ranks, "g string, rank long")).collect()
+    assert {(r.g, r["rank"]): r.value for r in got} == {(g, r): np.sort(groups[g])[r - 1] for g, r in ranks}
+    assert len(got) == len(ranks)
