@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import graph as G
+from tessera.operators.path_counts import path_counts
 from tessera.sources.graph import Graph, graph_load
 from tessera.sources.tables import read_table
 
@@ -172,6 +173,24 @@ SELECT nodes, edges, len(edges)::INTEGER AS length FROM walks
 WHERE len(edges) >= 1 AND node IN (SELECT node_id FROM ends)
 """
 
+
+
+def comment_path_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of these paths start at each comment scored above one, by length."""
+    g = load_graph(spark, data_dir)
+    ends = g.nodes("Comment").where(F.col("score") > MIN_SCORE).select("node_id")
+    return path_counts(g, ends).withColumnRenamed("node_id", "comment_id")
+
+
+COMMENT_PATH_COUNTS_SQL = f"""
+WITH paths AS ({COMMENT_PATHS_SQL}),
+lengths AS (SELECT DISTINCT node_id AS comment_id, length::INTEGER AS length
+            FROM qa_nodes, range(1, 6) t(length) WHERE label = 'Comment' AND score > 1)
+SELECT comment_id, l.length, count(p.length)::BIGINT AS paths
+FROM lengths l LEFT JOIN paths p ON p.nodes[1] = comment_id AND p.length = l.length
+GROUP BY ALL
+"""
+
 SPARK_NEEDLE = "spark"
 
 
