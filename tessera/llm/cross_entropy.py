@@ -81,7 +81,14 @@ class SliceCounts:
 
 
 def packed(values: np.ndarray, kind: str) -> bytes:
-    return values.astype(kind).tobytes()
+    """Numbers as bytes, the lowest byte of all first. Features in order and small
+    counts share their high bytes, which then take hardly any room in a shuffle."""
+    return values.astype(kind).view("u1").reshape(-1, np.dtype(kind).itemsize).T.tobytes()
+
+
+def unpacked(value: pa.BinaryScalar, kind: str) -> np.ndarray:
+    planes = np.frombuffer(value.as_buffer(), "u1").reshape(np.dtype(kind).itemsize, -1)
+    return planes.T.copy().view(kind).ravel()
 
 
 def slice_counts(rows: pa.Table, buckets: int) -> pa.Table:
@@ -94,26 +101,26 @@ def slice_counts(rows: pa.Table, buckets: int) -> pa.Table:
             "bucket": pa.array(found, pa.int32()),
             "slice": pa.array([rows["slice"][0].as_py()] * len(found), pa.int32()),
             "features": pa.array([packed(part, "<u8") for part in parts[0]], pa.binary()),
-            "target": pa.array([packed(part, "<f4") for part in parts[1]], pa.binary()),
-            "background": pa.array([packed(part, "<f4") for part in parts[2]], pa.binary()),
+            "target": pa.array([packed(part, "<u4") for part in parts[1]], pa.binary()),
+            "background": pa.array([packed(part, "<u4") for part in parts[2]], pa.binary()),
         }
     )
 
 
 def shared_totals(rows: pa.Table) -> pa.Table:
-    """Totals of the features in a bucket that several slices hold, and their places in each of these slices."""
-    features, *counts = ([np.frombuffer(v.as_buffer(), kind) for v in rows[c]] for c, kind in (("features", "<u8"), ("target", "<f4"), ("background", "<f4")))
+    """Totals of the features in a bucket that several slices hold, and a bit for each feature of a slice that says whether it is one of these."""
+    features, *counts = ([unpacked(v, kind) for v in rows[c]] for c, kind in (("features", "<u8"), ("target", "<u4"), ("background", "<u4")))
     ends = np.cumsum([len(part) for part in features])[:-1]
     _, same, slices = np.unique(np.concatenate(features), return_inverse=True, return_counts=True)
     totals = [np.split(np.bincount(same, np.concatenate(count))[same], ends) for count in counts]
-    places = [np.flatnonzero(several) for several in np.split(slices[same] > 1, ends)]
+    shared = np.split(slices[same] > 1, ends)
     return pa.table(
         {
             "slice": rows["slice"],
             "bucket": rows["bucket"],
-            "places": pa.array([packed(place, "<u4") for place in places], pa.binary()),
-            "target": pa.array([packed(total[place], "<f4") for total, place in zip(totals[0], places)], pa.binary()),
-            "background": pa.array([packed(total[place], "<f4") for total, place in zip(totals[1], places)], pa.binary()),
+            "shared": pa.array([np.packbits(held).tobytes() for held in shared], pa.binary()),
+            "target": pa.array([packed(total[held], "<u8") for total, held in zip(totals[0], shared)], pa.binary()),
+            "background": pa.array([packed(total[held], "<u8") for total, held in zip(totals[1], shared)], pa.binary()),
         }
     )
 
@@ -139,15 +146,15 @@ def loss_differences(
     counted = dealt.groupBy("slice").applyInArrow(
         lambda rows: slice_counts(rows, slices), "bucket int, slice int, features binary, target binary, background binary"
     )
-    totals = counted.groupBy("bucket").applyInArrow(shared_totals, "slice int, bucket int, places binary, target binary, background binary")
+    totals = counted.groupBy("bucket").applyInArrow(shared_totals, "slice int, bucket int, shared binary, target binary, background binary")
     kind = dealt.schema["id"].dataType.simpleString()
 
     def score(rows: pa.Table, known: pa.Table) -> pa.Table:
         held = SliceCounts(rows)
         start = np.searchsorted(held.buckets(slices), known["bucket"].to_numpy())
-        for first, places, *counts in zip(start, *(known[c] for c in ("places", "target", "background"))):
-            here = first + np.frombuffer(places.as_buffer(), "<u4")
-            held.counts[:, here] = [np.frombuffer(count.as_buffer(), "<f4") for count in counts]
+        for first, shared, *counts in zip(start, *(known[c] for c in ("shared", "target", "background"))):
+            here = first + np.flatnonzero(np.unpackbits(np.frombuffer(shared.as_buffer(), "u1")))
+            held.counts[:, here] = [unpacked(count, "<u8") for count in counts]
         target, background = held.losses()
         columns = {"id": rows["id"], "n_words": held.sizes, "target_loss": target, "background_loss": background}
         return pa.table(columns)
