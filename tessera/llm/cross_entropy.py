@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -91,9 +92,15 @@ def unpacked(value: pa.BinaryScalar, kind: str) -> np.ndarray:
     return planes.T.copy().view(kind).ravel()
 
 
+def marked_texts(rows: pa.Table) -> pa.Table:
+    """The texts of a slice, with ``target`` where one of the slice's marks has their id."""
+    marks, texts = rows.filter(rows["mark"]), rows.filter(pc.invert(rows["mark"]))
+    return texts.append_column("target", pc.is_in(texts["id"], value_set=marks["id"].combine_chunks()))
+
+
 def slice_counts(rows: pa.Table, buckets: int) -> pa.Table:
     """The features of a slice and their counts, one row for each bucket."""
-    held = SliceCounts(rows)
+    held = SliceCounts(marked_texts(rows))
     found, start = np.unique(held.buckets(buckets), return_index=True)
     parts = [np.split(values, start[1:]) if len(found) else [] for values in (held.features, *held.counts)]
     return pa.table(
@@ -135,13 +142,16 @@ def loss_differences(
     lower-cased. Returns the id, ``n_words``, the mean losses ``target_loss`` and
     ``background_loss``, and their ``difference``. Texts without words, null
     ones too, have losses of 0; without target texts only the background model
-    knows anything. Repeated rows are counted and scored each.
+    knows anything. Repeated rows are counted and scored each;
+    rows that repeat an id are worked on together.
     """
-    good = labels.where(F.col(label) == 1).select(F.col(id).alias("good")).distinct()
-    texts = documents.select(F.col(id).alias("id"), text_bytes(text).alias("text"))
+    texts = documents.select(F.col(id).alias("id"), text_bytes(text).alias("text"), F.lit(False).alias("mark"))
     slices = 1 + (texts.agg(F.sum(F.length("text"))).first()[0] or 0) // SLICE_TEXT
-    dealt = texts.join(good, texts["id"] == good["good"], "left").select(
-        "id", "text", F.col("good").isNotNull().alias("target"), F.pmod(F.xxhash64("id", "text"), F.lit(slices)).cast("int").alias("slice")
+    good = labels.where((F.col(label) == 1) & F.col(id).isNotNull()).select(F.col(id).cast(texts.schema["id"].dataType).alias("id")).distinct()
+    # Marks go to the slice of their id, so that no join has to move the texts.
+    home = F.when(F.col("id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("id"))
+    dealt = texts.unionByName(good.select("id", F.lit(bytearray()).alias("text"), F.lit(True).alias("mark"))).withColumn(
+        "slice", F.pmod(home, F.lit(slices)).cast("int")
     )
     counted = dealt.groupBy("slice").applyInArrow(
         lambda rows: slice_counts(rows, slices), "bucket int, slice int, features binary, target binary, background binary"
@@ -150,6 +160,7 @@ def loss_differences(
     kind = dealt.schema["id"].dataType.simpleString()
 
     def score(rows: pa.Table, known: pa.Table) -> pa.Table:
+        rows = marked_texts(rows)
         held = SliceCounts(rows)
         start = np.searchsorted(held.buckets(slices), known["bucket"].to_numpy())
         for first, shared, *counts in zip(start, *(known[c] for c in ("shared", "target", "background"))):
