@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.hashing import hash_bucket, seeded_hash
+from tessera.operators.ranking import bucketed_row_number
 from tessera.runtime import cut_lineage
 from tessera.sources.graph import Graph
 
@@ -225,30 +227,34 @@ def shortest_path_lengths(g: Graph, endpoints: DataFrame) -> DataFrame:
     """Undirected hop distance for every endpoint pair ``id1 < id2`` that is
     connected, with no depth limit.
 
-    One breadth-first search per endpoint, all run together as rounds of
-    (source, node) joins; each round is checked against the last two levels
-    only (see ``distances_to``). The search stops when the frontier is empty
-    or when every pair has been reached.
+    All endpoints search breadth-first together. They are numbered in sets of 64,
+    and a row tells which of one set reach a node in this round, as the bits of a
+    number. Each round is checked against the last two levels only (see
+    ``distances_to``). The search stops when no endpoint reaches a further node or
+    when every pair has been reached.
     """
     adj = g.adjacency()
-    src = cut_lineage(endpoints.select(F.col("node_id").alias("source")).distinct())
+    src = endpoints.select(F.col("node_id").alias("source")).distinct().withColumn("_h", seeded_hash(1, "source"))
+    numbered = bucketed_row_number(src, [], hash_bucket(F.col("_h"), 16), [F.col("_h"), F.col("source")], "n")
+    src = cut_lineage(numbered.select("source", F.expr("n div 64").alias("set"), F.expr("shiftleft(1L, cast(n % 64 AS int))").alias("bit")))
     targets = src.select(F.col("source").alias("node"))
     n_src = src.count()
     want_pairs = n_src * (n_src - 1) // 2
-    cur = cut_lineage(src.select("source", F.col("source").alias("node")))
+    cur = cut_lineage(src.select("set", F.col("source").alias("node"), F.col("bit").alias("bits")))
     prev = cur.limit(0)
     hits: list[DataFrame] = []
     found, depth = 0, 0
     while found < want_pairs:
         depth += 1
-        step = cur.join(adj, "node").select("source", F.col("nbr").alias("node")).distinct()
-        new = cut_lineage(
-            step.join(cur, ["source", "node"], "left_anti").join(prev, ["source", "node"], "left_anti")
-        )
+        step = cur.join(adj, "node").groupBy("set", F.col("nbr").alias("node")).agg(F.bit_or("bits").alias("bits"))
+        seen = cur.unionByName(prev).groupBy("set", "node").agg(F.bit_or("bits").alias("seen"))
+        fresh = F.col("bits").bitwiseAND(F.bitwise_not(F.coalesce("seen", F.lit(0))))
+        new = cut_lineage(step.join(seen, ["set", "node"], "left").select("set", "node", fresh.alias("bits")).where("bits <> 0"))
         if new.isEmpty():
             break
         hit = cut_lineage(
-            new.join(targets, "node", "left_semi").where(F.col("source") < F.col("node"))
+            new.join(targets, "node", "left_semi").join(src, "set")
+            .where((F.col("bits").bitwiseAND(F.col("bit")) != 0) & (F.col("source") < F.col("node")))
             .select(F.col("source").alias("id1"), F.col("node").alias("id2"),
                     F.lit(depth).alias("path_length"))
         )

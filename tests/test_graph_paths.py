@@ -39,3 +39,23 @@ def test_tag_shortest_paths_equal_bfs(spark, data_root, dataset):
     got = {tuple(r) for r in tag_shortest_paths(spark, data_dir).collect()}
     assert got == _brute_force(data_dir)
     assert len(got) > 0
+
+
+def test_paths_between_more_than_one_set_of_endpoints(spark):
+    """A made-up tree of 80 nodes, with a second edge between the first two and one node apart."""
+    from types import SimpleNamespace
+
+    from pyspark.sql import functions as F
+
+    from tessera.operators.graph import shortest_path_lengths
+
+    pairs = [(i, (i - 1) // 2) for i in range(1, 80)] + [(1, 0)]
+    rows = [(a, b, e) for e, pair in enumerate(pairs) for a, b in (pair, pair[::-1])]
+    graph = SimpleNamespace(adjacency=lambda: spark.createDataFrame(rows, "node long, nbr long, edge_id long"))
+    ends = spark.range(80).union(spark.range(900, 901)).select(F.col("id").alias("node_id"))
+    got = {(r.id1, r.id2): r.path_length for r in shortest_path_lengths(graph, ends).collect()}
+
+    def apart(a, b):
+        return 0 if a == b else 1 + apart(min(a, b), (max(a, b) - 1) // 2)
+
+    assert got == {(a, b): apart(a, b) for a in range(80) for b in range(a + 1, 80)}
