@@ -1,10 +1,10 @@
 """Request admission as requests arrive: purchases against stock, test-drive
 slots, and link inserts.
 
-Purchases and reservations are decided for a whole micro-batch at once by the
+All are decided for a whole micro-batch at once; purchases and reservations by the
 operators of the batch jobs, which spread a busy car over many tasks. What later
-micro-batches must know, the cars sold and the slots booked, is a table in the
-checkpoint folder. Link inserts keep the known URLs in Spark's state store.
+micro-batches must know, the cars sold, the slots booked and the known URLs, is a
+table in the checkpoint folder.
 
 The results equal the batch jobs as long as ``seq`` never goes backwards between
 micro-batches, wherever those begin and however often one is repeated.
@@ -14,12 +14,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tessera.operators.dealer import apply_purchases, apply_reservations
 from tessera.operators.links import inserts
@@ -118,34 +116,23 @@ def inserts_by_url(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield from found.rename_columns(["long_url", "seqs", "code"]).to_batches()
 
 
-def link_registration(log: DataFrame) -> DataFrame:
+def start_link_registration(log: DataFrame, checkpoint: str, out: str, available_now: bool = True) -> StreamingQuery:
     """Link inserts in arrival order: the first insert of an exact URL is
     'created' with its code; later ones are 'exists' with that code.
 
-    State: the code handed out for each known URL. Tasks gather the inserts of
-    a URL before sending them on, so that a busy one reaches its state as a few
-    lists of numbers.
+    The code handed out for each known URL is remembered. Tasks gather the inserts
+    of a URL first, so that a busy one meets its code as a few lists of numbers.
     """
-    def admit(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        created = -1
-        if not state.exists:
-            first = rows["seqs"].str[0].astype("int64").idxmin()
-            created = int(rows["seqs"][first][0])
-            state.update((rows["code"][first],))
-        yield rows[["seqs"]].assign(long_url=key[0], created=created, code=state.get[0])
-
-    gathered = inserts(log).select("seq", "long_url", "code").mapInArrow(
-        inserts_by_url, "long_url string, seqs array<long>, code string")
-    decided = gathered.groupBy("long_url").applyInPandasWithState(
-        admit, "long_url string, seqs array<long>, code string, created long", "code string", "append",
-        GroupStateTimeout.NoTimeout)
-    return decided.select(F.explode("seqs").alias("seq"), "long_url", "code", "created").select(
-        "seq", "long_url", F.when(F.col("seq") == F.col("created"), "created").otherwise("exists").alias("status"), "code")
-
-
-def start_append(decisions: DataFrame, checkpoint: str, out: str, available_now: bool = True) -> StreamingQuery:
-    """Write each decision once to an append-only Parquet folder."""
-    writer = decisions.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start(out)
+    def decide(batch: DataFrame, held: DataFrame) -> DataFrame:
+        gathered = inserts(batch).select("seq", "long_url", "code").mapInArrow(
+            inserts_by_url, "long_url string, seqs array<long>, code string")
+        first = gathered.groupBy("long_url").agg(F.min(F.struct(F.col("seqs")[0].alias("seq"), "code")).alias("first"))
+        known = first.join(held.withColumnRenamed("code", "known"), "long_url", "left").select(
+            "long_url", F.when(F.col("known").isNull(), F.col("first.seq")).alias("created"), F.coalesce("known", "first.code").alias("code"))
+        return gathered.drop("code").join(known, "long_url").withColumn("seq", F.explode("seqs")).select(
+            "seq", "long_url", F.when(F.col("seq") == F.col("created"), "created").otherwise("exists").alias("status"), "code")
+
+    def remember(decisions: DataFrame) -> DataFrame:
+        return decisions.where("status = 'created'").select("long_url", "code")
+
+    return start_decisions(log, decide, remember, "long_url string, code string", checkpoint, out, available_now)
