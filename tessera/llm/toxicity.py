@@ -15,6 +15,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -68,10 +69,11 @@ class ToxicityModel:
     def vector(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """Known terms of a text and their weights; unknown terms lengthen the vector they are part of."""
         held = term_counts(text)
-        counts = {self.terms[term]: times for term, times in held.items() if term in self.terms}
-        unknown = 1 + np.log([times for term, times in held.items() if term not in self.terms])
-        found = np.array(sorted(counts), np.int64)
-        weight = (1 + np.log([counts[t] for t in found])) * self.rarity[found]
+        number = np.fromiter(map(self.terms.get, held, repeat(-1)), np.int64, len(held))
+        often = 1 + np.log(np.fromiter(held.values(), np.float64, len(held)))
+        unknown, order = often[number < 0], np.argsort(number)[np.count_nonzero(number < 0) :]
+        found = number[order]
+        weight = often[order] * self.rarity[found]
         return found, weight / (np.sqrt(weight @ weight + self.unseen**2 * (unknown @ unknown)) or 1)
 
     def rare_parts(self, blocks: np.ndarray, found: np.ndarray, weight: np.ndarray) -> np.ndarray:
@@ -80,7 +82,7 @@ class ToxicityModel:
         start, size = self.starts[cells], self.starts[cells + 1] - self.starts[cells]
         here = np.repeat(start - np.cumsum(size) + size, size)
         here += np.arange(len(here), dtype=here.dtype)
-        shares = self.weights[here] * np.repeat(np.tile(weight, len(blocks)), size)
+        shares = self.weights[here] * np.repeat(np.concatenate([weight] * len(blocks)), size)
         return np.bincount(self.places[here], shares, len(self.labels))
 
     def common_parts(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
@@ -105,16 +107,17 @@ class ToxicityModel:
         bounds = parts + weight @ self.largest[found] + ROUNDING
         order = np.argsort(-bounds, kind="stable")
         opened, least, start, size = np.zeros(len(parts), bool), ROUNDING, 0, FIRST_BLOCKS
+        near = np.zeros(0, np.int64)
         while start < len(order) and bounds[order[start]] >= least:
             blocks = order[start : start + size]
             blocks = blocks[bounds[blocks] >= least]
             opened[blocks] = True
             cosine += self.rare_parts(blocks, found, weight)
             start, size = start + size, 2 * size
-            full = np.where(np.repeat(opened, BLOCK)[: len(cosine)], cosine, 0)
-            if len(cosine) > k:
-                least = max(least, np.partition(full, -k)[-k])
-        near = np.flatnonzero(full >= least - ROUNDING) if opened.any() else np.zeros(0, np.int64)
+            near = np.flatnonzero(np.repeat(opened, BLOCK)[: len(cosine)])
+            if len(near) > k:
+                least = max(least, np.partition(cosine[near], -k)[-k])
+        near = near[cosine[near] >= least - ROUNDING]
         cosine = np.round(cosine[near], 6)
         best = np.argsort(-cosine, kind="stable")[:k]
         best = best[cosine[best] > 0]

@@ -86,6 +86,18 @@ def test_nearest_examples_equal_a_full_search(spark, monkeypatch):
     assert {r.score for r in toxicity.score_toxicity(new, empty).collect()} == {0.0}
 
 
+def test_only_examples_of_opened_blocks_are_ranked(spark, monkeypatch):
+    # Made-up texts and labels: each of five words fills one block of the index.
+    texts = [["alfa", "brav", "char", "delt", "echo"][i % 5] for i in range(5 * toxicity.BLOCK)]
+    known = spark.createDataFrame([(i, i % 2) for i in range(len(texts))], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(table(spark, texts), known)
+    monkeypatch.setattr(toxicity, "FIRST_BLOCKS", 1)
+    ranked, partition = [], np.partition
+    monkeypatch.setattr(np, "partition", lambda a, k: ranked.append(len(a)) or partition(a, k))
+    places, _ = model.neighbours(*model.vector(b"delt"), 5)
+    assert {texts[model.ids[p]] for p in places} == {"delt"} and ranked == [toxicity.BLOCK]
+
+
 def test_scores_are_rates_of_toxic_texts():
     votes, rates = toxicity.rising_rates(np.array([0.1, 0.2, 0.3, 0.4, 0.5, 0.5]), np.array([0, 1, 0, 0, 1, 1]))
     assert votes.tolist() == [0.1, 0.2, 0.5] and rates.tolist() == [0, 1 / 3, 1]
